@@ -9,3 +9,15 @@ Structured Streaming inputs.
 """
 
 __version__ = "0.1.0"
+
+try:
+    # Functions that run inside Python workers (Arrow-batch codecs, pandas
+    # steps) are shipped with the job, so executors need not have the
+    # package installed.
+    import sys as _sys
+
+    from pyspark import cloudpickle as _cloudpickle
+
+    _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+except (ImportError, AttributeError):
+    pass

@@ -35,7 +35,7 @@ def window_starts(ts: Column, size: str | int, slide: str | int | None = None) -
     last = us - F.pmod(us, F.lit(slide_us))
     copies = size_us // slide_us
     return F.transform(F.sequence(F.lit(0), F.lit(copies - 1)),
-                       lambda i: F.timestamp_micros(last - i * F.lit(slide_us)))
+                       lambda i: F.timestamp_micros(last - i.cast("long") * F.lit(slide_us).cast("long")))
 
 
 def assign_windows(df: DataFrame, ts: str, size: str | int, slide: str | int | None = None,
