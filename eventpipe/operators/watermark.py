@@ -21,11 +21,13 @@ MICROS = 1_000_000
 
 def arrival_watermark(df: DataFrame, event_time: str, arrival: str = "logged_at",
                       delay_seconds: int = 1800, out: str = "watermark",
-                      chunk_seconds: int = 60) -> DataFrame:
+                      chunk_seconds: int = 60, seen_before: Column | None = None) -> DataFrame:
     """Add ``out``: max ``event_time`` over rows with a strictly smaller ``arrival``, minus the delay.
 
     Null when nothing valid arrived earlier.  Null event times are ignored by
-    the maximum but their rows still get a watermark.
+    the maximum but their rows still get a watermark.  ``seen_before`` is the
+    greatest event time of input that arrived before all of ``df`` (for a
+    micro-batch: the earlier batches).
     """
     arrival_us = F.unix_micros(F.col(arrival))
     # One hash shuffle by arrival chunk feeds both the in-chunk scan and the
@@ -43,7 +45,7 @@ def arrival_watermark(df: DataFrame, event_time: str, arrival: str = "logged_at"
     prior = chunk_max.select(F.col("_chunk").alias("_pchunk"),
                              F.max("_chunk_max").over(before).alias("_before"))
     joined = base.join(prior, base["_chunk"] == prior["_pchunk"], "left")
-    seen = F.greatest(F.col("_in_chunk"), F.col("_before"))
+    seen = F.greatest(F.col("_in_chunk"), F.col("_before"), *([seen_before] if seen_before is not None else []))
     return (joined.withColumn(out, seen - F.make_dt_interval(secs=F.lit(delay_seconds)))
                   .drop("_arr_us", "_chunk", "_in_chunk", "_pchunk", "_before"))
 

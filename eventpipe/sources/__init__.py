@@ -1 +1 @@
-"""Readers for feed archives, dimension tables, text folders and topics."""
+"""Batch tables and streaming sources."""
