@@ -9,6 +9,7 @@ before the shuffle, so a hot group costs no more memory than a cold one.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import pandas as pd
@@ -37,7 +38,7 @@ def _misra_gries(counts: dict, k: int) -> dict:
     return {w: c - cut for w, c in counts.items() if c > cut}
 
 
-def heavy_hitters(tokens: DataFrame, column: str, share: float, k: int = 4000) -> DataFrame:
+def heavy_hitters(tokens: DataFrame, column: str, share: float, k: int | None = None) -> DataFrame:
     """Tokens whose count is at least ``share`` of all tokens, with estimated counts.
 
     One pass: each partition folds its Arrow batches into a Misra-Gries summary
@@ -45,7 +46,12 @@ def heavy_hitters(tokens: DataFrame, column: str, share: float, k: int = 4000) -
     the per-partition summaries are summed and pruned once more.  With ``k``
     counters every estimate is within N / (k + 1) of the exact count, so
     tokens are kept when their estimate reaches ``share`` minus that bound.
+    The default ``k`` keeps the bound at a fifth of ``share``: every token at
+    ``share`` is found, none below 0.8 ``share`` is reported, and estimates
+    are within 0.2 ``share`` of all tokens.
     """
+    if k is None:
+        k = math.ceil(5 / share) + 1
     out_schema = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType()),
                                T.StructField("total", T.LongType())])
 
