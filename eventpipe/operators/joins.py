@@ -9,8 +9,13 @@ from eventpipe.operators.windows import parse_duration
 
 
 def time_range(ts: Column, anchor: Column, within: str | int) -> Column:
-    """``anchor <= ts <= anchor + within``, both ends inclusive."""
-    return ts.between(anchor, anchor + F.make_dt_interval(secs=F.lit(parse_duration(within))))
+    """``anchor <= ts <= anchor + within``, both ends inclusive.
+
+    The bound is an interval literal, which lets a stream-stream join derive
+    how long each side's rows must be buffered.
+    """
+    upper = anchor + F.expr(f"INTERVAL {parse_duration(within)} SECONDS")
+    return (ts >= anchor) & (ts <= upper)
 
 
 def enrich(stream: DataFrame, table: DataFrame, on: str | list[str], broadcast_table: bool = False) -> DataFrame:
