@@ -1,56 +1,45 @@
-"""Exponential smoothing along each key's ordered history, split into chunks.
-
-``s_1 = x_1`` and ``s_n = alpha * x_n + (1 - alpha) * s_(n-1)``.  The recurrence
-is affine, so each (key, chunk) can be smoothed on its own starting from its
-first value, and corrected afterwards by ``(1 - alpha)^pos * (s_before -
-x_first)`` once the value carried in from the previous chunk is known.  The
-carried values come from a scan over one summary row per (key, chunk).
+"""Exponential smoothing along each key's ordered history, without a per-key sequential scan.
+
+``s_1 = x_1`` and ``s_n = alpha * x_n + (1 - alpha) * s_(n-1)``.  Unrolled,
+``s_n`` weighs ``x_(n-k)`` by ``alpha * (1 - alpha)^k``, so rows more than a
+few hundred positions back contribute less than double precision can hold
+(``0.8^512`` is about ``1e-50``).  Each key's rows are numbered (a chunked
+running count, so a hot key stays spread out) and cut into blocks of
+``block`` rows; every block is evaluated together with the block before it,
+starting the recurrence at that earlier block's first row, as a closed-form
+weighted prefix sum inside one window partition of at most ``2 * block``
+rows.  The first block of a key starts at the key's first row, where the
+recurrence itself starts, so it is exact; later blocks differ from the
+sequential result by at most ``(1 - alpha)^block`` of the difference between
+the true and the assumed starting value.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from eventpipe.operators.running import running_aggregate
 
 
 def ewma(df: DataFrame, key: str, order: list[str], value: str, out: str, chunk: Column,
-         alpha: float = 0.2) -> DataFrame:
+         alpha: float = 0.2, block: int = 512) -> DataFrame:
     """Add ``out``, the smoothed ``value`` after each row of ``key`` in ``order``."""
     decay = 1.0 - alpha
-    base = df.withColumn("_chunk", chunk)
-    local_schema = T.StructType(base.schema.fields + [T.StructField("_local", T.DoubleType()),
-                                                      T.StructField("_pos", T.LongType())])
-
-    def local(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="mergesort").reset_index(drop=True)
-        pdf["_local"] = pdf[value].astype("float64").ewm(alpha=alpha, adjust=False).mean()
-        pdf["_pos"] = range(1, len(pdf) + 1)
-        return pdf
-
-    smoothed = base.groupBy(key, "_chunk").applyInPandas(local, local_schema)
-
-    order_key = F.struct(*[F.col(c) for c in order])
-    summary = smoothed.groupBy(key, "_chunk").agg(
-        F.min_by(F.col(value), order_key).cast("double").alias("_first"),
-        F.max_by(F.col("_local"), order_key).alias("_last"),
-        F.count("*").alias("_len"))
-    chain_schema = T.StructType([summary.schema[key], T.StructField("_chunk", T.LongType()),
-                                 T.StructField("_carry", T.DoubleType()), T.StructField("_first", T.DoubleType())])
-
-    def chain(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_chunk").reset_index(drop=True)
-        carry, carried = None, []
-        for first, last, n in zip(pdf["_first"], pdf["_last"], pdf["_len"]):
-            before = first if carry is None else carry
-            carried.append(before)
-            carry = last + decay ** n * (before - first)
-        return pd.DataFrame({key: pdf[key], "_chunk": pdf["_chunk"].astype("int64"), "_carry": carried,
-                             "_first": pdf["_first"]})
-
-    carries = summary.groupBy(key).applyInPandas(chain, chain_schema).withColumnRenamed(key, "_ck") \
-        .withColumnRenamed("_chunk", "_cc")
-    joined = smoothed.join(carries, (smoothed[key] == carries["_ck"]) & (smoothed["_chunk"] == carries["_cc"]))
-    result = F.col("_local") + F.pow(F.lit(decay), F.col("_pos")) * (F.col("_carry") - F.col("_first"))
-    return joined.withColumn(out, result).drop("_chunk", "_local", "_pos", "_ck", "_cc", "_carry", "_first")
+    numbered = running_aggregate(df.withColumn("_one", F.lit(1)), "_one", "_rn", [key], order, chunk)
+    numbered = numbered.drop("_one").withColumn("_blk", F.floor((F.col("_rn") - 1) / F.lit(block)))
+    own = numbered.withColumn("_part", F.col("_blk")).withColumn("_target", F.lit(True))
+    warmup = numbered.withColumn("_part", F.col("_blk") + 1).withColumn("_target", F.lit(False))
+    both = own.unionByName(warmup)
+
+    w = Window.partitionBy(key, "_part").orderBy("_rn")
+    first = Window.partitionBy(key, "_part")
+    r = F.col("_rn") - F.min("_rn").over(first)
+    x = F.col(value).cast("double")
+    start_value = F.min_by(x, F.col("_rn")).over(first)
+    staged = both.withColumn("_r", r).withColumn("_x0", start_value)
+    weighted = F.when(F.col("_r") > 0, F.lit(alpha) * x * F.pow(F.lit(decay), -F.col("_r"))).otherwise(F.lit(0.0))
+    running = F.sum(weighted).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    smoothed = F.pow(F.lit(decay), F.col("_r")) * (F.col("_x0") + running)
+    result = staged.withColumn(out, smoothed).where("_target")
+    return result.drop("_rn", "_blk", "_part", "_target", "_r", "_x0")

@@ -110,3 +110,16 @@ def test_arrival_watermark_is_strictly_earlier_max(spark):
         earlier = [e for _, a, e in data if a < arrival and e is not None]
         want = max(earlier) - dt.timedelta(minutes=30) if earlier else None
         assert got[i] == want
+
+
+def test_ewma_across_blocks(spark):
+    # fast decay and small blocks, so rows cross many block boundaries
+    rnd = random.Random(5)
+    data = [(i, "hot" if i % 3 else "cold", T0 + dt.timedelta(seconds=i), rnd.uniform(0, 100)) for i in range(500)]
+    df = spark.createDataFrame(data, "id long, k string, ts timestamp, v double")
+    got = {r.id: r.s for r in ewma(df, "k", ["ts", "id"], "v", "s", day_chunk("ts", 60), alpha=0.9, block=16).collect()}
+    for rows in _by_key(data).values():
+        s = None
+        for i, _, _, v in rows:
+            s = v if s is None else 0.9 * v + 0.1 * s
+            assert abs(got[i] - s) < 1e-9 * max(1.0, abs(s))
