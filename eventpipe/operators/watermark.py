@@ -30,12 +30,11 @@ def arrival_watermark(df: DataFrame, event_time: str, arrival: str = "logged_at"
     micro-batch: the earlier batches).
     """
     arrival_us = F.unix_micros(F.col(arrival))
-    # One hash shuffle by arrival chunk feeds both the in-chunk scan and the
-    # chunk maxima, so the input is read and decoded once.
     base = (df.withColumn("_arr_us", arrival_us)
-              .withColumn("_chunk", F.floor(F.col("_arr_us") / F.lit(chunk_seconds * MICROS)))
-              .repartition("_chunk"))
+              .withColumn("_chunk", F.floor(F.col("_arr_us") / F.lit(chunk_seconds * MICROS))))
     earlier = Window.partitionBy("_chunk").orderBy("_arr_us").rangeBetween(Window.unboundedPreceding, -1)
+    # The chunk maxima are aggregated map-side before their shuffle, so that
+    # branch moves one row per chunk and task.
     chunk_max_src = base
     base = base.withColumn("_in_chunk", F.max(event_time).over(earlier))
 
