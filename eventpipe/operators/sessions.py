@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventpipe.operators.running import day_chunk, neighbour_values, running_aggregate
+from eventpipe.operators.running import time_chunk, neighbour_values, running_aggregate
 
 
 def gap_sessions(df: DataFrame, keys: list[str], ts: str, gap_seconds: int,
@@ -13,10 +13,10 @@ def gap_sessions(df: DataFrame, keys: list[str], ts: str, gap_seconds: int,
     """Number each row's session: a new one starts when the gap to the previous row is >= ``gap_seconds``.
 
     The previous-row lookup and the running count of session starts are both
-    chunked by day, so one very busy key is still split over many tasks.
+    chunked by hour, so one very busy key is still split over many tasks.
     """
     order = [ts, *tiebreak]
-    chunk = day_chunk(ts)
+    chunk = time_chunk(ts)
     with_prev = neighbour_values(df, keys, order, chunk, {"_prev_ts": ts})
     starts = F.when(F.col("_prev_ts").isNull()
                     | (F.unix_micros(F.col(ts)) - F.unix_micros(F.col("_prev_ts"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventpipe.operators.joins import enrich
-from eventpipe.operators.running import day_chunk, neighbour_values, running_aggregate
+from eventpipe.operators.running import time_chunk, neighbour_values, running_aggregate
 from eventpipe.operators.sessions import day_streaks
 from eventpipe.operators.sketches import approx_distinct
 from eventpipe.operators.upsert import merge_greatest
@@ -99,12 +99,12 @@ def last_login_history(spark: SparkSession, base: str) -> DataFrame:
 
     A login makes a version when its time beats everything before it: the
     stored value and all earlier-arriving logins.  The running maximum, the
-    version numbers and the next version's start are chunked per day of
+    version numbers and the next version's start are chunked per hour of
     arrival so very active users are spread over tasks.
     """
     logins = known_logins(spark, base).select("login_id", "stored_login", "record_id", "logged_at", "event_time")
     order = ["logged_at", "record_id"]
-    chunk = day_chunk("logged_at")
+    chunk = time_chunk("logged_at")
     prior = running_aggregate(logins, "event_time", "_prior_max", ["login_id"], order, chunk, how="max",
                               inclusive=False)
     best_before = F.greatest(F.col("_prior_max"), F.col("stored_login"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventpipe.operators.dedup import distinct_records
-from eventpipe.operators.running import day_chunk
+from eventpipe.operators.running import time_chunk
 from eventpipe.operators.sessions import runs_where
 from eventpipe.operators.sketches import approx_quantiles
 from eventpipe.operators.smoothing import ewma
@@ -115,7 +115,7 @@ def sensor_gaps(spark: SparkSession, base: str, gap_minutes: int = 30) -> DataFr
     from eventpipe.operators.running import neighbour_values
     times = (feeds.sensors(spark, base).where(F.col("msg_key").isNotNull() & F.col("event_time").isNotNull())
              .select(F.col("msg_key").alias("sensor"), "event_time").distinct())
-    paired = neighbour_values(times, ["sensor"], ["event_time"], day_chunk("event_time"),
+    paired = neighbour_values(times, ["sensor"], ["event_time"], time_chunk("event_time"),
                               {"gap_start": "event_time"})
     diff_us = F.unix_micros("event_time") - F.unix_micros("gap_start")
     return paired.where(diff_us > F.lit(gap_minutes * 60 * MICROS)).select(
@@ -137,7 +137,7 @@ def sensor_threshold_episodes(spark: SparkSession, base: str, threshold: float =
     """Maximal runs of consecutive readings above ``threshold`` per sensor."""
     rows = _readings(spark, base).withColumnRenamed("msg_key", "sensor")
     runs = runs_where(rows, ["sensor"], ["event_time", "record_id"], F.col("Reading") > F.lit(threshold),
-                      day_chunk("event_time"), run="episode")
+                      time_chunk("event_time"), run="episode")
     return (runs.groupBy("sensor", "episode")
             .agg(F.min("event_time").alias("start_time"), F.max("event_time").alias("end_time"),
                  F.count("*").alias("readings"), F.max("Reading").alias("peak"))
@@ -156,7 +156,7 @@ def sensor_ewma(spark: SparkSession, base: str, alpha: float = 0.2, chunk_second
     """Exponentially smoothed reading of each sensor after every record, in event-time order."""
     rows = _readings(spark, base).select("record_id", F.col("msg_key").alias("sensor"), "event_time", "Reading")
     out = ewma(rows, "sensor", ["event_time", "record_id"], "Reading", "smoothed",
-               day_chunk("event_time", chunk_seconds), alpha)
+               time_chunk("event_time", chunk_seconds), alpha)
     return out.select("record_id", "sensor", F.col("event_time").alias("CreatedTime"), "Reading", "smoothed")
 
 

@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from eventpipe.operators.running import day_chunk, neighbour_values, running_aggregate
+from eventpipe.operators.running import time_chunk, neighbour_values, running_aggregate
 from eventpipe.operators.sessions import day_streaks, gap_sessions, runs_where
 from eventpipe.operators.smoothing import ewma
 from eventpipe.operators.watermark import arrival_watermark
@@ -33,8 +33,8 @@ def _by_key(data):
 def test_running_sum_and_prior_max(spark):
     data = _history()
     df = spark.createDataFrame(data, "id long, k string, ts timestamp, v double")
-    out = running_aggregate(df, "v", "s", ["k"], ["ts", "id"], day_chunk("ts"))
-    out = running_aggregate(out, "v", "m", ["k"], ["ts", "id"], day_chunk("ts"), how="max", inclusive=False)
+    out = running_aggregate(df, "v", "s", ["k"], ["ts", "id"], time_chunk("ts"))
+    out = running_aggregate(out, "v", "m", ["k"], ["ts", "id"], time_chunk("ts"), how="max", inclusive=False)
     got = {r.id: (r.s, r.m) for r in out.collect()}
     for rows in _by_key(data).values():
         total, best = 0.0, None
@@ -49,8 +49,8 @@ def test_running_sum_and_prior_max(spark):
 def test_neighbours_cross_chunk_boundaries(spark):
     data = _history()
     df = spark.createDataFrame(data, "id long, k string, ts timestamp, v double")
-    prev = neighbour_values(df, ["k"], ["ts", "id"], day_chunk("ts", 3600), {"p": "id"})
-    nxt = neighbour_values(df, ["k"], ["ts", "id"], day_chunk("ts", 3600), {"n": "id"}, direction="next")
+    prev = neighbour_values(df, ["k"], ["ts", "id"], time_chunk("ts", 3600), {"p": "id"})
+    nxt = neighbour_values(df, ["k"], ["ts", "id"], time_chunk("ts", 3600), {"n": "id"}, direction="next")
     got_p = {r.id: r.p for r in prev.collect()}
     got_n = {r.id: r.n for r in nxt.collect()}
     for rows in _by_key(data).values():
@@ -64,7 +64,7 @@ def test_gap_sessions_and_runs(spark):
     data = _history()
     df = spark.createDataFrame(data, "id long, k string, ts timestamp, v double")
     sess = {r.id: r.session_no for r in gap_sessions(df, ["k"], "ts", 1800, tiebreak=["id"]).collect()}
-    runs = {r.id: r.run_no for r in runs_where(df, ["k"], ["ts", "id"], F.col("v") > 50, day_chunk("ts")).collect()}
+    runs = {r.id: r.run_no for r in runs_where(df, ["k"], ["ts", "id"], F.col("v") > 50, time_chunk("ts")).collect()}
     for rows in _by_key(data).values():
         n, prev, run, was_hit = 0, None, 0, False
         for i, _, ts, v in rows:
@@ -89,7 +89,7 @@ def test_day_streaks(spark):
 def test_ewma_matches_sequential_recurrence(spark):
     data = [r for r in _history(300) if r[1] is not None and r[3] is not None]
     df = spark.createDataFrame(data, "id long, k string, ts timestamp, v double")
-    got = {r.id: r.s for r in ewma(df, "k", ["ts", "id"], "v", "s", day_chunk("ts", 7200), 0.2).collect()}
+    got = {r.id: r.s for r in ewma(df, "k", ["ts", "id"], "v", "s", time_chunk("ts", 7200), 0.2).collect()}
     for rows in _by_key(data).values():
         s = None
         for i, _, _, v in rows:
@@ -117,7 +117,7 @@ def test_ewma_across_blocks(spark):
     rnd = random.Random(5)
     data = [(i, "hot" if i % 3 else "cold", T0 + dt.timedelta(seconds=i), rnd.uniform(0, 100)) for i in range(500)]
     df = spark.createDataFrame(data, "id long, k string, ts timestamp, v double")
-    got = {r.id: r.s for r in ewma(df, "k", ["ts", "id"], "v", "s", day_chunk("ts", 60), alpha=0.9, block=16).collect()}
+    got = {r.id: r.s for r in ewma(df, "k", ["ts", "id"], "v", "s", time_chunk("ts", 60), alpha=0.9, block=16).collect()}
     for rows in _by_key(data).values():
         s = None
         for i, _, _, v in rows:
