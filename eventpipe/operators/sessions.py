@@ -5,35 +5,34 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventpipe.operators.running import time_chunk, neighbour_values, running_aggregate
+from eventpipe.operators.running import number_by_starts, time_chunk
 
 
 def gap_sessions(df: DataFrame, keys: list[str], ts: str, gap_seconds: int,
                  tiebreak: list[str] | tuple[str, ...] = (), session: str = "session_no") -> DataFrame:
     """Number each row's session: a new one starts when the gap to the previous row is >= ``gap_seconds``.
 
-    The previous-row lookup and the running count of session starts are both
-    chunked by hour, so one very busy key is still split over many tasks.
+    The numbering is chunked by hour, so one very busy key is still split
+    over many tasks.
     """
-    order = [ts, *tiebreak]
-    chunk = time_chunk(ts)
-    with_prev = neighbour_values(df, keys, order, chunk, {"_prev_ts": ts})
-    starts = F.when(F.col("_prev_ts").isNull()
-                    | (F.unix_micros(F.col(ts)) - F.unix_micros(F.col("_prev_ts"))
-                       >= F.lit(gap_seconds * 1_000_000)), 1).otherwise(0)
-    numbered = running_aggregate(with_prev.withColumn("_start", starts), "_start", session, keys, order,
-                                 chunk, how="sum")
-    return numbered.drop("_prev_ts", "_start")
+    gap_us = F.lit(gap_seconds * 1_000_000)
+
+    def starts(prev: Column, cur: Column) -> Column:
+        return prev.isNull() | (F.unix_micros(cur["t"]) - F.unix_micros(prev["t"]) >= gap_us)
+
+    return number_by_starts(df, keys, [ts, *tiebreak], time_chunk(ts), {"t": ts}, starts, session)
 
 
 def runs_where(df: DataFrame, keys: list[str], order: list[str], condition: Column,
                chunk: Column, run: str = "run_no") -> DataFrame:
     """Keep the rows where ``condition`` holds, numbered by maximal run of consecutive such rows."""
     flagged = df.withColumn("_hit", F.coalesce(condition, F.lit(False)))
-    with_prev = neighbour_values(flagged, keys, order, chunk, {"_prev_hit": "_hit"})
-    starts = F.when(F.col("_hit") & ~F.coalesce(F.col("_prev_hit"), F.lit(False)), 1).otherwise(0)
-    numbered = running_aggregate(with_prev.withColumn("_start", starts), "_start", run, keys, order, chunk)
-    return numbered.where("_hit").drop("_hit", "_prev_hit", "_start")
+
+    def starts(prev: Column, cur: Column) -> Column:
+        return cur["hit"] & ~F.coalesce(prev["hit"], F.lit(False))
+
+    numbered = number_by_starts(flagged, keys, order, chunk, {"hit": "_hit"}, starts, run)
+    return numbered.where("_hit").drop("_hit")
 
 
 def day_streaks(days: DataFrame, keys: list[str], day: str = "day") -> DataFrame:
