@@ -14,7 +14,7 @@ from eventpipe.operators.dedup import earliest_per_key
 from eventpipe.operators.flatten import flat_columns, flatten_invoices
 from eventpipe.operators.quarantine import first_failure
 from eventpipe.operators.ranking import top_n_per_group
-from eventpipe.operators.running import time_chunk, running_aggregate
+from eventpipe.operators.running import running_aggregates, time_chunk
 from eventpipe.operators.sessions import gap_sessions
 from eventpipe.operators.sketches import approx_distinct, approx_quantiles
 from eventpipe.plans import feeds
@@ -138,8 +138,8 @@ def card_running_spend(spark: SparkSession, base: str) -> DataFrame:
                                       F.lit(1).alias("_one"))
     order = ["CreatedTime", "InvoiceNumber"]
     chunk = time_chunk("created_ts")
-    out = running_aggregate(inv, "_amount", "running_spend", ["CustomerCardNo"], order, chunk)
-    out = running_aggregate(out, "_one", "seq", ["CustomerCardNo"], order, chunk)
+    out = running_aggregates(inv, {"running_spend": ("_amount", "sum"), "seq": ("_one", "sum")},
+                             ["CustomerCardNo"], order, chunk)
     return out.select("CustomerCardNo", "InvoiceNumber", "CreatedTime", F.col("seq").cast("int"), "running_spend")
 
 

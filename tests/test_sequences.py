@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from eventpipe.operators.running import time_chunk, neighbour_values, running_aggregate
+from eventpipe.operators.running import neighbour_values, running_aggregate, running_aggregates, time_chunk
 from eventpipe.operators.sessions import day_streaks, gap_sessions, runs_where
 from eventpipe.operators.smoothing import ewma
 from eventpipe.operators.watermark import arrival_watermark
@@ -46,6 +46,21 @@ def test_running_sum_and_prior_max(spark):
                 best = v if best is None else max(best, v)
 
 
+def test_several_running_aggregates_share_one_pass(spark):
+    data = _history(seed=11)
+    df = spark.createDataFrame(data, "id long, k string, ts timestamp, v double")
+    specs = {"s": ("v", "sum"), "c": ("v", "count"), "hi": ("v", "max"), "lo": ("v", "min")}
+    got = {r.id: r for r in running_aggregates(df, specs, ["k"], ["ts", "id"], time_chunk("ts")).collect()}
+    for rows in _by_key(data).values():
+        seen = []
+        for i, _, _, v in rows:
+            if v is not None:
+                seen.append(v)
+            r = got[i]
+            assert abs(r.s - sum(seen)) < 1e-9 and r.c == len(seen)
+            assert r.hi == (max(seen) if seen else None) and r.lo == (min(seen) if seen else None)
+
+
 def test_neighbours_cross_chunk_boundaries(spark):
     data = _history()
     df = spark.createDataFrame(data, "id long, k string, ts timestamp, v double")
