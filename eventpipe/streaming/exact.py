@@ -8,6 +8,12 @@ changelog it writes is also its state: each batch adds its kept rows to the
 current totals of the windows it touches, read back from earlier batches,
 and writes the new totals as ``batch_id=N``.  A replayed batch reads only
 batches before it, so it rewrites the same rows.
+
+Every row a batch keeps has a watermark of at least the earlier batches'
+greatest event time minus the delay, so only windows ending after that can
+change.  The changelog is read back for those open windows only (a filter
+pushed to the Parquet scan), which keeps each batch's read bounded by the
+windows still open rather than by the whole history.
 """
 
 from __future__ import annotations
@@ -45,6 +51,8 @@ def exact_window_changelog(path: str, size: str = "15 minutes", delay: str = "30
         if batch_id > 0:
             try:
                 log = spark.read.parquet(path).where(F.col("batch_id") < batch_id)
+                if earlier_seen is not None:
+                    log = log.where(F.col("window_end") > seed - F.make_dt_interval(secs=F.lit(delay_s)))
                 prior = (log.groupBy("window_start")
                          .agg(*[F.max_by(F.col(k), F.col("batch_id")).alias(f"_p_{k}") for k in SIDES]))
                 changed = changed.join(prior, "window_start", "left").select(
