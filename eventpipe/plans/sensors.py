@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventpipe.operators.baselines import trailing_stats
 from eventpipe.operators.dedup import distinct_records
 from eventpipe.operators.running import time_chunk
 from eventpipe.operators.sessions import runs_where
@@ -90,24 +91,16 @@ def sensor_zscore_anomalies(spark: SparkSession, base: str, sigmas: float = 4.0,
                             min_baseline: int = 10) -> DataFrame:
     """Readings more than ``sigmas`` population deviations from their sensor's preceding-hour mean.
 
-    The baseline frame reaches one hour back, so each record is windowed
-    within its own (sensor, hour) partition together with a copy of the
-    previous hour as context: a busy sensor is spread over hours instead of
-    being sorted in one task.
+    The baseline of a record is the same sensor's readings in the hour before
+    it, the record's own time excluded; see :func:`trailing_stats` for how it
+    stays incremental and spread over tasks for a busy sensor.
     """
-    hour_us = 3600 * MICROS
-    rows = _readings(spark, base).withColumn("_us", F.unix_micros("event_time"))
-    rows = rows.withColumn("_hour", F.floor(F.col("_us") / F.lit(hour_us)))
-    targets = rows.withColumn("_bucket", F.col("_hour")).withColumn("_target", F.lit(True))
-    context = rows.withColumn("_bucket", F.col("_hour") + 1).withColumn("_target", F.lit(False))
-    frame = (Window.partitionBy("msg_key", "_bucket").orderBy("_us").rangeBetween(-hour_us, -1))
-    stats = targets.unionByName(context).select(
-        "*", F.count("Reading").over(frame).alias("_n"), F.avg("Reading").over(frame).alias("mean"),
-        F.stddev_pop("Reading").over(frame).alias("sd"))
-    flagged = stats.where(F.col("_target") & (F.col("_n") >= min_baseline) & (F.col("sd") > 0)
-                          & (F.abs(F.col("Reading") - F.col("mean")) > F.lit(sigmas) * F.col("sd")))
+    stats = trailing_stats(_readings(spark, base), "msg_key", "event_time", "Reading", 3600, prefix="base_")
+    flagged = stats.where((F.col("base_n") >= min_baseline) & (F.col("base_sd") > 0)
+                          & (F.abs(F.col("Reading") - F.col("base_mean")) > F.lit(sigmas) * F.col("base_sd")))
     return flagged.select("record_id", F.col("msg_key").alias("sensor"), F.col("event_time").alias("CreatedTime"),
-                          "Reading", "mean", "sd", ((F.col("Reading") - F.col("mean")) / F.col("sd")).alias("z"))
+                          "Reading", F.col("base_mean").alias("mean"), F.col("base_sd").alias("sd"),
+                          ((F.col("Reading") - F.col("base_mean")) / F.col("base_sd")).alias("z"))
 
 
 def sensor_gaps(spark: SparkSession, base: str, gap_minutes: int = 30) -> DataFrame:

@@ -138,3 +138,31 @@ def test_ewma_across_blocks(spark):
         for i, _, _, v in rows:
             s = v if s is None else 0.9 * v + 0.1 * s
             assert abs(got[i] - s) < 1e-9 * max(1.0, abs(s))
+
+
+def test_trailing_stats_match_brute_force(spark):
+    from eventpipe.operators.baselines import trailing_stats
+    rnd = random.Random(5)
+    data = []
+    for i in range(600):
+        key = "hot" if rnd.random() < 0.5 else rnd.choice(["a", "b"])
+        ts = T0 + dt.timedelta(seconds=rnd.randint(0, 5 * 3600) // 30 * 30)
+        data.append((i, key, ts, round(rnd.uniform(20, 40), 1)))
+    # A constant stretch followed by a spike: its baseline has sd exactly 0.
+    data += [(1000 + j, "flat", T0 + dt.timedelta(minutes=j), 37.6) for j in range(30)]
+    data.append((2000, "flat", T0 + dt.timedelta(minutes=30), 90.0))
+    df = spark.createDataFrame(data, "id long, k string, ts timestamp, v double")
+    got = {r.id: (r.n, r.mean, r.sd) for r in trailing_stats(df, "k", "ts", "v", 3600).collect()}
+    assert len(got) == len(data)
+    for i, k, ts, _ in data:
+        frame = [v for _, k2, t2, v in data if k2 == k and ts - dt.timedelta(hours=1) <= t2 < ts]
+        n, mean, sd = got[i]
+        assert n == len(frame)
+        if not frame:
+            assert mean is None and sd is None
+            continue
+        m = sum(frame) / len(frame)
+        s = (sum((v - m) ** 2 for v in frame) / len(frame)) ** 0.5
+        assert abs(mean - m) < 1e-9 and abs(sd - s) < 1e-6, (i, mean, m, sd, s)
+        if len(set(frame)) == 1:
+            assert sd == 0.0
