@@ -19,6 +19,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventpipe.plans import clicks, feeds, invoices
+from eventpipe.session import checkpoint_root
+
+
+def _materialised(df: DataFrame) -> DataFrame:
+    """The feature table written once to the shared checkpoint folder.
+
+    Each pipeline stage that is fitted, the model's passes and the final
+    scoring read this copy instead of decoding and aggregating the feeds
+    again, and a lost executor re-reads it rather than replaying the decode.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def _split(col: str, test_share: float = 0.2):
@@ -72,7 +84,7 @@ def prime_propensity_model(spark: SparkSession, base: str) -> DataFrame:
     Trained on the train split of cards; every card is scored, and the held-out
     area under the ROC curve is reported on each row.
     """
-    cards = _card_features(spark, base).withColumn("split", _split("CustomerCardNo"))
+    cards = _materialised(_card_features(spark, base).withColumn("split", _split("CustomerCardNo")))
     cols = ["invoices", "avg_amount", "avg_items", "home_share", "card_share", "upi_share"]
     pipe = Pipeline(stages=[VectorAssembler(inputCols=cols, outputCol="raw"),
                             StandardScaler(inputCol="raw", outputCol="features", withMean=True),
@@ -90,6 +102,7 @@ def customer_segments(spark: SparkSession, base: str, k: int = 4, seed: int = 7)
     """K-means segments of cards by recency, frequency and spend, run until the centres settle."""
     rfm = invoices.card_rfm(spark, base).withColumn("spend_log", F.log1p(F.greatest(F.col("spend"), F.lit(0.0))))
     rfm = rfm.withColumn("freq", F.col("invoices").cast("double")).withColumn("rec", F.col("recency_days").cast("double"))
+    rfm = _materialised(rfm)
     pipe = Pipeline(stages=[VectorAssembler(inputCols=["rec", "freq", "spend_log"], outputCol="raw",
                                             handleInvalid="skip"),
                             StandardScaler(inputCol="raw", outputCol="features", withMean=True),
@@ -146,6 +159,7 @@ def click_through_model(spark: SparkSession, base: str) -> DataFrame:
     data = per_imp.select("impression_record", F.coalesce("Campaigner", F.lit("<none>")).alias("campaigner"),
                           F.hour("ImpressionTime").alias("hod"), F.dayofweek("ImpressionTime").alias("dow"), "label",
                           _split("impression_record").alias("split"))
+    data = _materialised(data)
     pipe = Pipeline(stages=[
         StringIndexer(inputCol="campaigner", outputCol="c_idx", handleInvalid="keep"),
         OneHotEncoder(inputCols=["c_idx", "hod", "dow"], outputCols=["c_vec", "h_vec", "d_vec"], handleInvalid="keep"),

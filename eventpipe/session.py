@@ -17,18 +17,19 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def checkpoint_root(spark: SparkSession) -> str:
+def checkpoint_root(spark: SparkSession, fallback_prefix: str = "eventpipe-") -> str:
     """The shared folder for checkpoints and lineage-cutting tables.
 
     A cluster names it in ``spark.checkpoint.dir``; that setting is read from
-    the session.  Only when it is unset (a local run or a test) is a fresh
-    private folder made and recorded in the session.
+    the session.  Without it, the context's checkpoint folder is used if one
+    was set.  Only when neither exists (a local run or a test) is a fresh
+    private folder made and set as the context's checkpoint folder; the
+    setting itself cannot change once the session runs.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="eventpipe-")
-        spark.conf.set("spark.checkpoint.dir", root)
     sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root:
+        root = tempfile.mkdtemp(prefix=fallback_prefix)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
