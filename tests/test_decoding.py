@@ -49,3 +49,29 @@ def test_invalid_calendar_time_is_null(spark):
     df = spark.createDataFrame([("2026-02-30 10:00:00",), ("2026-02-28 24:00:00",), ("2026-02-28 23:59:59",)], "t string")
     got = [r.ts for r in df.select(parse_event_time(F.col("t")).alias("ts")).collect()]
     assert got == [None, None, dt.datetime(2026, 2, 28, 23, 59, 59)]
+
+
+def test_loyalty_notifications_shape(spark, data_root):
+    import json
+
+    from eventpipe.plans import feeds, invoices
+    base = f"{data_root}/sf0.01"
+    decoded = feeds.invoices(spark, base).select("record_id", "InvoiceNumber", "CustomerCardNo", "TotalAmount")
+    want = sorted(((r.InvoiceNumber, r.CustomerCardNo, r.TotalAmount) for r in decoded.collect()),
+                  key=repr)
+    got = []
+    for r in invoices.loyalty_notifications_job(spark, base).collect():
+        doc = json.loads(r.value)
+        expected_order = [k for k in ("CustomerCardNo", "TotalAmount", "EarnedLoyaltyPoints") if k in doc]
+        assert list(doc) == expected_order
+        assert None not in doc.values()
+        if "TotalAmount" in doc:
+            assert abs(doc["EarnedLoyaltyPoints"] - doc["TotalAmount"] * 0.2) <= 1e-9 * max(1.0, abs(doc["TotalAmount"]))
+        else:
+            assert "EarnedLoyaltyPoints" not in doc
+        got.append((r.key, doc.get("CustomerCardNo"), doc.get("TotalAmount")))
+    got.sort(key=repr)
+    assert len(got) == len(want)
+    for (gk, gc, ga), (wk, wc, wa) in zip(got, want):
+        assert gk == wk and gc == wc
+        assert (ga is None and wa is None) or abs(ga - wa) <= 1e-9 * max(1.0, abs(wa))
