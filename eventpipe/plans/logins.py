@@ -10,6 +10,7 @@ from eventpipe.operators.running import time_chunk, neighbour_values, running_ag
 from eventpipe.operators.sessions import day_streaks
 from eventpipe.operators.sketches import approx_distinct
 from eventpipe.operators.upsert import merge_greatest
+from eventpipe.session import checkpoint_root
 from eventpipe.plans import feeds
 
 ACTIVE_FROM, ACTIVE_TO = "2026-02-22 00:00:00", "2026-03-01 00:00:00"
@@ -100,7 +101,10 @@ def last_login_history(spark: SparkSession, base: str) -> DataFrame:
     A login makes a version when its time beats everything before it: the
     stored value and all earlier-arriving logins.  The running maximum, the
     version numbers and the next version's start are chunked per hour of
-    arrival so very active users are spread over tasks.
+    arrival so very active users are spread over tasks.  The logins that make
+    a version are written once to the shared checkpoint folder: numbering,
+    the next-version lookup and each user's first change all read that copy
+    instead of decoding the feed again for every branch.
     """
     logins = known_logins(spark, base).select("login_id", "stored_login", "record_id", "logged_at", "event_time")
     order = ["logged_at", "record_id"]
@@ -108,7 +112,10 @@ def last_login_history(spark: SparkSession, base: str) -> DataFrame:
     prior = running_aggregate(logins, "event_time", "_prior_max", ["login_id"], order, chunk, how="max",
                               inclusive=False)
     best_before = F.greatest(F.col("_prior_max"), F.col("stored_login"))
-    changes = prior.where(best_before.isNull() | (F.col("event_time") > best_before)).withColumn("_one", F.lit(1))
+    changes = prior.where(best_before.isNull() | (F.col("event_time") > best_before)).select(
+        "login_id", "record_id", "logged_at", "event_time", F.lit(1).alias("_one"))
+    checkpoint_root(spark)
+    changes = changes.checkpoint(eager=True)
     numbered = running_aggregate(changes, "_one", "version", ["login_id"], order, chunk)
     numbered = numbered.select("login_id", F.col("version").cast("int"), F.col("event_time").alias("last_login"),
                                F.col("logged_at").alias("valid_from"), "record_id", "logged_at")
