@@ -29,13 +29,14 @@ def trailing_stats(df: DataFrame, key: str, ts: str, value: str, span_seconds: i
     span_us = span_seconds * MICROS
     rows = df.withColumn("_us", F.unix_micros(F.col(ts)))
     rows = rows.withColumn("_span", F.floor(F.col("_us") / F.lit(span_us)))
-    targets = rows.withColumn("_bucket", F.col("_span")).withColumn("_target", F.lit(True))
-    context = rows.withColumn("_bucket", F.col("_span") + 1).withColumn("_target", F.lit(False))
+    # Each row is a target in its own bucket and context for the next one:
+    # one generated copy per role, from a single read of the rows.
+    both = rows.withColumn("_bucket", F.explode(F.array(F.col("_span"), F.col("_span") + 1))).withColumn(
+        "_target", F.col("_bucket") == F.col("_span"))
     part = Window.partitionBy(key, "_bucket")
     ordered = part.orderBy("_us")
     upto_now = ordered.rangeBetween(Window.unboundedPreceding, -1)
     upto_start = ordered.rangeBetween(Window.unboundedPreceding, -span_us - 1)
-    both = targets.unionByName(context)
     shifted = both.withColumn("_x0", F.min_by(value, "_us").over(part)).withColumn(
         "_d", F.col(value).cast("double") - F.col("_x0"))
     totals = {}

@@ -28,9 +28,10 @@ def ewma(df: DataFrame, key: str, order: list[str], value: str, out: str, chunk:
     decay = 1.0 - alpha
     numbered = running_aggregate(df.withColumn("_one", F.lit(1)), "_one", "_rn", [key], order, chunk)
     numbered = numbered.drop("_one").withColumn("_blk", F.floor((F.col("_rn") - 1) / F.lit(block)))
-    own = numbered.withColumn("_part", F.col("_blk")).withColumn("_target", F.lit(True))
-    warmup = numbered.withColumn("_part", F.col("_blk") + 1).withColumn("_target", F.lit(False))
-    both = own.unionByName(warmup)
+    # Each row is evaluated in its own block and serves as warm-up for the next
+    # one: one generated copy per role, from a single read of the rows.
+    both = numbered.withColumn("_part", F.explode(F.array(F.col("_blk"), F.col("_blk") + 1))).withColumn(
+        "_target", F.col("_part") == F.col("_blk"))
 
     w = Window.partitionBy(key, "_part").orderBy("_rn")
     first = Window.partitionBy(key, "_part")
