@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventpipe.session import checkpoint_root
+
 
 def approx_distinct(col: Column | str, lg_k: int = 14) -> Column:
     """Estimated number of distinct non-null values; relative standard error about 1 / sqrt(2^lg_k)."""
@@ -70,6 +72,10 @@ def heavy_hitters(tokens: DataFrame, column: str, share: float, k: int | None =
 
     partial = tokens.select(column).mapInPandas(summarise, out_schema)
     merged = partial.groupBy("word").agg(F.sum("count").alias("count"), F.sum("total").alias("total"))
+    # The merged counters feed three branches below; writing them once to the
+    # shared checkpoint folder keeps the Python pass over the tokens to one.
+    checkpoint_root(tokens.sparkSession)
+    merged = merged.checkpoint(eager=True)
     # At most k rows per input partition survive the map side; the global
     # prune needs the (k+1)-th largest merged count and the token total, both
     # single-row aggregates that are broadcast as scalars.
