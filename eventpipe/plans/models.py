@@ -113,10 +113,14 @@ def customer_segments(spark: SparkSession, base: str, k: int = 4, seed: int = 7)
 
 
 def sensor_anomaly_model(spark: SparkSession, base: str, cutoff: float = 6.0) -> DataFrame:
-    """Robust per-sensor, per-hour-of-day score of every reading: distance from the median in MADs."""
+    """Robust per-sensor, per-hour-of-day score of every reading: distance from the median in MADs.
+
+    The median and the MAD are grouped aggregates joined back to the readings,
+    so the decoded readings are written once and read from that copy.
+    """
     from eventpipe.plans.sensors import _readings
-    rows = _readings(spark, base).select("record_id", F.col("msg_key").alias("sensor"), "event_time", "Reading",
-                                         F.hour("event_time").alias("hod"))
+    rows = _materialised(_readings(spark, base).select("record_id", F.col("msg_key").alias("sensor"), "event_time",
+                                                       "Reading", F.hour("event_time").alias("hod")))
     med = rows.groupBy("sensor", "hod").agg(F.percentile_approx("Reading", 0.5, 10_000).alias("median"))
     dev = rows.join(med, ["sensor", "hod"]).withColumn("absdev", F.abs(F.col("Reading") - F.col("median")))
     mad = dev.groupBy("sensor", "hod").agg(F.percentile_approx("absdev", 0.5, 10_000).alias("mad"))
