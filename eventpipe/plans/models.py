@@ -45,7 +45,8 @@ def store_sales_forecast(spark: SparkSession, base: str, horizon_days: int = 7)
     mean residual per weekday; both come from grouped sums.
     """
     daily = invoices.store_daily_sales(spark, base).where(F.col("revenue").isNotNull())
-    daily = daily.withColumn("t", F.datediff("day", F.lit("2026-01-01")).cast("double"))
+    # One row per store and day, read by the trend fit, the residuals and the profile.
+    daily = _materialised(daily.withColumn("t", F.datediff("day", F.lit("2026-01-01")).cast("double")))
     fit = daily.groupBy("StoreID").agg(
         F.count("*").alias("n"), F.sum("t").alias("st"), F.sum("revenue").alias("sy"),
         F.sum(F.col("t") * F.col("revenue")).alias("sty"), F.sum(F.col("t") * F.col("t")).alias("stt"),
