@@ -138,6 +138,20 @@ def links_of(keys: np.ndarray, prints: np.ndarray, bits: int) -> tuple[np.ndarra
     return pairs[0], pairs[1]
 
 
+def stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fewer links that connect the same: one from each linked value to the smallest that it is connected with."""
+    values, place = np.unique(np.concatenate([a, b]), return_inverse=True)
+    left, right = place[:a.size], place[a.size:]
+    root = np.arange(values.size)
+    while (apart := root[left] != root[right]).any():
+        low, high = np.minimum(root[left], root[right])[apart], np.maximum(root[left], root[right])[apart]
+        np.minimum.at(root, high, low)
+        while (root != root[root]).any():
+            root = root[root]
+    some = root != np.arange(values.size)
+    return values[root[some]], values[some]
+
+
 def fingerprint_links(prints: DataFrame, bits: int) -> DataFrame:
     """Links (``a``, ``b``) that connect all distinct fingerprints which a chain of steps of up to ``bits`` bits connects."""
     if not 0 <= bits <= MOST_BITS:
@@ -150,19 +164,24 @@ def fingerprint_links(prints: DataFrame, bits: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, values = np.empty(0, np.int64), np.empty(0, np.uint64)
+        links = np.empty((2, 0), np.uint64)
         for batch in batches:
             keys = np.r_[keys, batch["key"].to_numpy(zero_copy_only=False)]
             values = np.r_[values, batch["fingerprint"].to_numpy(zero_copy_only=False).view(np.uint64)]
             if keys.size < 200_000:
                 continue
             whole = np.searchsorted(keys, keys[-1])  # the last key may go on in the next batch
-            yield pairs(keys[:whole], values[:whole])
+            links = np.stack(stars(*np.c_[links, links_of(keys[:whole], values[:whole], bits)]))
             keys, values = keys[whole:], values[whole:]
-        yield pairs(keys, values)
+            if links.shape[1] > 2_000_000:
+                yield batch_of(links)
+                links = links[:, :0]
+        if keys.size:
+            links = np.stack(stars(*np.c_[links, links_of(keys, values, bits)]))
+        yield batch_of(links)
 
-    def pairs(keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-        a, b = links_of(keys, values, bits) if keys.size else (values, values)
-        return pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], names=["a", "b"])
+    def batch_of(links: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in np.ascontiguousarray(links)], names=["a", "b"])
 
     return table.repartition("key").sortWithinPartitions("key").mapInArrow(run, "a long, b long")
 
@@ -201,6 +220,8 @@ def keep_one_of_each_group(docs: DataFrame, words: int = 4, bits: int = 4) -> Da
 def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
     """Fingerprint and component of every document of a data folder; a component is named after its smallest id."""
     docs = near_duplicate_groups(read_table(spark, base, "documents").select("doc_id", "text"), keep=["doc_id"])
-    names = docs.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    return docs.join(names, "group").select(
+    # Read back from a table, the names can be joined with a very large group in several tasks.
+    path = scratch_path(spark, "group-names")
+    docs.groupBy("group").agg(F.min("doc_id").alias("component_id")).write.parquet(path)
+    return docs.join(spark.read.parquet(path), "group").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
