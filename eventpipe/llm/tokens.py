@@ -24,6 +24,7 @@ PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 UNUSUAL = re.compile("[^\x00-˿‐-‧]")
 #: Byte-level vocabularies write printable bytes as themselves and the others as the characters from U+0100 on.
 PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+SPACE = "\u0120"
 BYTE_SIGNS = {b: 0x100 + i for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
 
 
@@ -53,7 +54,7 @@ class TextEncoder:
     Tokenizers other than plain byte-level BPE are used without remembering.
     """
 
-    def __init__(self, path: str, memory: int = 300_000):
+    def __init__(self, path: str, memory: int = 500_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -65,15 +66,19 @@ class TextEncoder:
         self.by_piece = (spec.get("normalizer") is None and before.get("type") == "ByteLevel"
                          and not before.get("add_prefix_space") and before.get("use_regex", True))
         self.added = [t["content"] for t in spec.get("added_tokens", [])]
+        self.as_bytes = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
         self.chunks = Memory(self._after_space, memory)
         self.pieces = Memory(self._piece, memory)
 
     def _piece(self, piece: str) -> bytes:
-        signs = piece.encode().decode("latin-1").translate(BYTE_SIGNS)
-        return array("I", [t.id for t in self.model.tokenize(signs)]).tobytes()
+        signs = piece.replace(" ", SPACE) if piece.isascii() and piece.isprintable() else (
+            piece.encode().decode("latin-1").translate(BYTE_SIGNS))
+        return b"".join([self.as_bytes[t.id] for t in self.model.tokenize(signs)])
 
     def _after_space(self, chunk: str) -> bytes:
-        return self._text(" " + chunk)
+        text = " " + chunk
+        # A chunk of letters is one piece; most are.
+        return self.pieces[text] if chunk.isalpha() and not UNUSUAL.search(chunk) else self._text(text)
 
     def _text(self, text: str) -> bytes:
         if UNUSUAL.search(text):
