@@ -19,7 +19,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     spark = links.sparkSession
     path = scratch_path(spark, "components")
     changed, step, state = True, 0, None
-    now = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).write.parquet(f"{path}/links")
+    now = spark.read.parquet(f"{path}/links")
     while changed:
         both = now.union(now.select("b", "a"))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("root"))

@@ -35,13 +35,17 @@ def compress(ids: np.ndarray, last: np.ndarray, least: int = 64) -> tuple[np.nda
 
     ``last`` marks the final id of each document; no pair spans two documents.  A pair is frequent if it occurs at
     least ``least`` times.  Each pass replaces all frequent pairs; where two overlap, the more frequent one wins.
+    The passes end when one would save less than half a percent.
     Returns the distinct ids, the rules as pairs of symbols, the ids in each rule, the symbols, and the mark
     for each symbol.  Symbols below the number of distinct ids stand for those, the others for rules in order.
     """
-    terminals, codes = np.unique(ids, return_inverse=True)
+    places = np.zeros(int(ids.max(initial=0)) + 1, np.int64)
+    places[ids] = 1
+    terminals = np.flatnonzero(places)
+    places[terminals] = np.arange(terminals.size)
     if terminals.size > MOST_SYMBOLS:
         raise ValueError("a shard may hold at most 65,536 distinct ids; write smaller shards")
-    symbols, last = codes.astype(np.uint16), last.copy()
+    symbols, last = places.astype(np.uint16)[ids], last.copy()
     rules: dict[int, int] = {}
     lengths = [1] * terminals.size
     while symbols.size > 1:
@@ -70,7 +74,7 @@ def compress(ids: np.ndarray, last: np.ndarray, least: int = 64) -> tuple[np.nda
         after = np.r_[np.where(touching, own[1:], keys.size), keys.size]
         keep = (own < before) & (own <= after)
         at, own = at[keep], own[keep]
-        if at.size < least:
+        if at.size < max(least, symbols.size // 200):
             break
         numbers = np.zeros(chosen.size, dtype=np.uint16)
         for r in np.unique(own).tolist():

@@ -33,6 +33,10 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+class SpaceRun(Exception):
+    """A space is followed by more white space, or ends the text."""
+
+
 class Memory(dict):
     """Remembers the first ``limit`` results of a function, which are mostly the frequent ones."""
 
@@ -54,7 +58,7 @@ class TextEncoder:
     Tokenizers other than plain byte-level BPE are used without remembering.
     """
 
-    def __init__(self, path: str, memory: int = 500_000):
+    def __init__(self, path: str, memory: int = 1_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -76,9 +80,14 @@ class TextEncoder:
         return b"".join([self.as_bytes[t.id] for t in self.model.tokenize(signs)])
 
     def _after_space(self, chunk: str) -> bytes:
-        text = " " + chunk
-        # A chunk of letters is one piece; most are.
-        return self.pieces[text] if chunk.isalpha() and not UNUSUAL.search(chunk) else self._text(text)
+        if not chunk or chunk[0].isspace():
+            raise SpaceRun
+        if chunk.isascii() or not UNUSUAL.search(chunk):
+            if chunk.isalpha():
+                return self._piece(" " + chunk)
+            if chunk[:-1].isalpha():
+                return self.chunks[chunk[:-1]] + self.pieces[chunk[-1]]
+        return self._text(" " + chunk)
 
     def _text(self, text: str) -> bytes:
         if UNUSUAL.search(text):
@@ -91,10 +100,15 @@ class TextEncoder:
     def encode(self, text: str | None) -> bytes:
         """The ids of one whole text; null counts as empty."""
         text = text or ""
-        if not self.by_piece or UNSPLITTABLE.search(text) or any(a in text for a in self.added):
+        if not self.by_piece or any(a in text for a in self.added):
             return self._library(text)
         first, *rest = text.split(" ")
-        return self._text(first) + b"".join(map(self.chunks.__getitem__, rest))
+        try:
+            return self._text(first) + b"".join(map(self.chunks.__getitem__, rest))
+        except SpaceRun:
+            if UNSPLITTABLE.search(text):
+                return self._library(text)
+            return self._text(first) + b"".join(self._text(" " + chunk) for chunk in rest)
 
 
 _encoders: dict[str, TextEncoder] = {}
