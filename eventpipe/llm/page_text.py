@@ -263,13 +263,15 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         b.place.alias("place"), b.key.alias("key"), F.length(b.text).alias("size"))))
     by_text = aligned.select("host", F.explode(measured).alias("b")).groupBy("host", "b.place", "b.key").agg(
         F.count("*").alias("n"), F.sum("b.size").alias("size"))
-    constant = (F.col("pages") >= LEAST_PAGES) & (F.col("n") >= CONSTANT * F.col("pages"))
-    by_place = by_text.join(pivots.select("host", "pages"), "host").groupBy("host", "place").agg(
-        F.sum(F.when(constant, 0).otherwise(F.col("size"))).alias("varying"),
-        F.collect_list(F.when(constant, F.col("key"))).alias("constants"))
+    # Only the most common text of a place can be on nearly all pages.
+    top = by_text.groupBy("host", "place").agg(F.sum("size").alias("size"), F.max(F.struct("n", "size", "key")).alias("top"))
+    constant = (F.col("pages") >= LEAST_PAGES) & (F.col("top.n") >= CONSTANT * F.col("pages"))
+    by_place = top.join(pivots.select("host", "pages"), "host").select(
+        "host", "place", (F.col("size") - F.when(constant, F.col("top.size")).otherwise(0)).alias("varying"),
+        F.when(constant, F.col("top.key")).alias("constant"))
     wrappers = by_place.groupBy("host").agg(
         F.collect_list("place").alias("places"), F.collect_list("varying").alias("varying"),
-        F.flatten(F.collect_list("constants")).alias("constants")).join(pivots, "host")
+        F.collect_list("constant").alias("constants")).join(pivots, "host")
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
