@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -128,6 +129,21 @@ def gather(numbers: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[n
     return np.where(mask, numbers[np.minimum(at, numbers.size - 1)], 0), mask
 
 
+def window_odds(model: ToxicityModel, vectors: np.ndarray, texts: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+    """Text, first word and log odds of every window; ``texts`` hold each word's row in ``vectors``."""
+    numbers = np.concatenate(texts) if texts else np.empty(0, np.int64)
+    firsts = [windows(t.size) for t in texts]
+    text = np.repeat(np.arange(len(texts)), [f.size for f in firsts])
+    first = np.concatenate(firsts) if firsts else np.empty(0, np.int64)
+    sizes = np.array([t.size for t in texts], np.int64)
+    ends = np.cumsum(sizes)[text]
+    starts, odds = ends - sizes[text] + first, np.empty(first.size, np.float32)
+    for a in range(0, first.size, 2048):
+        words, mask = gather(numbers, starts[a:a + 2048], ends[a:a + 2048])
+        odds[a:a + 2048] = model.forward(vectors[words], mask)
+    return text, first, odds
+
+
 class Scorer:
     """Scores whole texts; remembers the vectors of a bounded number of words."""
 
@@ -138,29 +154,12 @@ class Scorer:
     def forget(self) -> None:
         self.known, self.vectors = {"": 0}, np.zeros((1, INPUT), np.float32)
 
-    def number(self, words: list[str]) -> np.ndarray:
+    def learn(self, texts: list[list[str]]) -> None:
         if len(self.known) > MOST_WORDS:
             self.forget()
-        new = list(set(words).difference(self.known))
+        new = list(set().union(*texts).difference(self.known))
         self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
         self.vectors = np.concatenate([self.vectors, self.model.word_vectors(new)])
-        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-
-    def window_odds(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Text, first word and log odds of every window."""
-        numbers = self.number([w for words in texts for w in words])
-        firsts = [windows(len(words)) for words in texts]
-        text = np.repeat(np.arange(len(texts)), [f.size for f in firsts])
-        first = np.concatenate(firsts) if firsts else np.empty(0, np.int64)
-        ends = np.cumsum([len(words) for words in texts])
-        odds = np.empty(first.size, np.float32)
-        for a in range(0, first.size, 2048):
-            part = slice(a, a + 2048)
-            own = text[part]
-            start = first[part] + ends[own] - np.array([len(texts[i]) for i in own])
-            words, mask = gather(numbers, start, ends[own])
-            odds[part] = self.model.forward(self.vectors[words], mask)
-        return text, first, odds
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
         """The highest window score of each text; 0 for texts without words."""
@@ -171,45 +170,66 @@ class Scorer:
             batch.append(WORD.findall((text or "").lower()))
             size += len(batch[-1])
             if size > 50_000 or i == len(texts) - 1:
-                own, _, odds = self.window_odds(batch)
+                self.learn(batch)
+                numbers = [np.fromiter(map(self.known.__getitem__, words), np.int64, len(words)) for words in batch]
+                own, _, odds = window_odds(self.model, self.vectors, numbers)
                 np.maximum.at(out, own + begin, odds)
                 batch, begin, size = [], i + 1, 0
         return np.where(np.isinf(out), 0.0, _sigmoid(out.astype(np.float64)))
 
 
-def fit(texts: list[str], y: np.ndarray, rounds: int = 5, epochs: int = 3, rate: float = 0.01) -> ToxicityModel:
+class Vocabulary:
+    """The distinct words of the texts to learn from, by number, and the vector rows of each; word 0 pads."""
+
+    def __init__(self, texts: list[str]):
+        known: dict[str, int] = {}
+        self.texts = [np.array([known.setdefault(w, len(known) + 1) for w in WORD.findall(t.lower())], np.int32) for t in texts]
+        flat, sizes = array("i", [0]), array("i", [1])
+        for word in known:
+            own = features(word)
+            flat.extend(own)
+            sizes.append(len(own))
+        self.flat, self.sizes = np.array(flat, np.int64), np.array(sizes, np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+    def rows(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The vector rows of all ``words`` in turn, and how many each has."""
+        sizes = self.sizes[words]
+        before = np.cumsum(sizes) - sizes
+        return self.flat[np.repeat(self.starts[words] - before, sizes) + np.arange(sizes.sum())], sizes
+
+
+def fit(texts: list[str], y: np.ndarray, rounds: int = 4, epochs: int = 2, rate: float = 0.01) -> ToxicityModel:
     """A model of ``y`` (0 or 1), from documents of which only some windows may show the label.
 
     Each round takes every document's most toxic window under the model so far, and learns the document's label from it.
     One component of the vectors starts from the log ratio of the classes, which also picks the first windows.
     """
-    model = ToxicityModel()
-    words = [WORD.findall(t.lower()) for t in texts]
-    some = [i for i, w in enumerate(words) if w]
-    words, y = [words[i] for i in some], y[some].astype(np.float32)
+    model, words = ToxicityModel(), Vocabulary(texts)
+    some = [i for i, t in enumerate(words.texts) if t.size]
+    numbers, y = [words.texts[i] for i in some], y[some].astype(np.float32)
     if len(set(y.tolist())) < 2:
         model.p["out"][:] = 0
         model.p["out_bias"][:] = 5.0 if y.size and y[0] else -5.0
         return model
-    vocabulary = {w: n for n, w in enumerate(dict.fromkeys(w for ws in words for w in ws), 1)}
-    parts = [np.zeros(1, np.int64), *(np.array(features(w)) for w in vocabulary)]
-    numbers = [np.array([vocabulary[w] for w in ws]) for ws in words]
     counts = np.full((2, ROWS), 2.0)
     for own, label in zip(numbers, y.astype(int), strict=True):
-        counts[label, np.unique(np.concatenate([parts[n] for n in np.unique(own)]))] += 1
+        counts[label, np.unique(words.rows(np.unique(own))[0])] += 1
     ratio = np.log(counts[1] / (y.sum() + 4)) - np.log(counts[0] / ((1 - y).sum() + 4))
     model.p["vectors"][:, 0] = np.clip(ratio, -1, 4) / 4
     model.p["vectors"][0] = 0
-    worst = np.array([max(0.0, ratio[p].max()) if n else 0.0 for n, p in enumerate(parts)])
+    ratio[0] = 0
+    worst = np.maximum(np.maximum.reduceat(ratio[words.flat], words.starts), 0)
 
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in model.p.items()}
     order, step = np.random.default_rng(1), 0
     for turn in range(rounds):
         if turn:
-            own, first, odds = Scorer(model).window_odds(words)
+            vectors = np.add.reduceat(model.p["vectors"][words.flat], words.starts, axis=0)
+            own, first, odds = window_odds(model, vectors, numbers)
         else:
-            firsts = [windows(len(w)) for w in words]
-            own, first = np.repeat(np.arange(len(words)), [f.size for f in firsts]), np.concatenate(firsts)
+            firsts = [windows(t.size) for t in numbers]
+            own, first = np.repeat(np.arange(len(numbers)), [f.size for f in firsts]), np.concatenate(firsts)
             odds = np.concatenate([[worst[n[a:a + WINDOW]].max() for a in f] for n, f in zip(numbers, firsts, strict=True)])
         best = np.lexsort((odds, own))
         best = best[np.r_[own[best][1:] != own[best][:-1], True]]
@@ -222,15 +242,14 @@ def fit(texts: list[str], y: np.ndarray, rounds: int = 5, epochs: int = 3, rate:
             for a in range(0, best.size, 64):
                 batch = shuffled[a:a + 64]
                 ids = chosen[:, batch]
-                rows = [parts[n] for n in ids.ravel()]
-                sizes = np.fromiter(map(len, rows), np.int64, len(rows))
-                flat = np.concatenate(rows)
+                flat, sizes = words.rows(ids.ravel())
                 x = np.add.reduceat(model.p["vectors"][flat], np.cumsum(sizes) - sizes, axis=0).reshape(*ids.shape, INPUT)
                 grads, d_x = model.gradients(x, ids > 0, y[own[best[batch]]])
                 step += 1
-                touched, place = np.unique(flat, return_inverse=True)
-                d_rows = np.zeros((touched.size, INPUT), np.float32)
-                np.add.at(d_rows, place, np.repeat(d_x.reshape(-1, INPUT), sizes, axis=0))
+                by_row = np.argsort(flat, kind="stable")
+                starts = np.flatnonzero(np.r_[True, np.diff(flat[by_row]) > 0])
+                touched = flat[by_row][starts]
+                d_rows = np.add.reduceat(np.repeat(d_x.reshape(-1, INPUT), sizes, axis=0)[by_row], starts, axis=0)
                 d_rows[touched == 0] = 0
                 for name, grad in (*grads.items(), ("vectors", d_rows)):
                     at = touched if name == "vectors" else slice(None)
