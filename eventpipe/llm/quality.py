@@ -108,7 +108,7 @@ def fit(texts: list[str], y: np.ndarray, cost: float = 1.0, passes: int = 20) ->
         return ratio * dual_coordinate_descent([rows[i] for i in some], ratio, np.where(y[some] == 1, 1.0, -1.0), cost, passes)
 
     # The curve is fitted to margins of rows that a model hasn't learned from.
-    fold = np.arange(y.size) % 3 == 0
+    fold = np.random.default_rng(0).permutation(y.size) % 3 == 0
     part = weights(np.flatnonzero(~fold))
     margins = np.array([part[rows[i]].sum() * size[i] for i in np.flatnonzero(fold)])
     return QualityModel(weights(np.arange(y.size)), *logistic_curve(margins, y[fold]))
