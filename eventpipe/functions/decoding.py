@@ -21,9 +21,14 @@ JSON_OPTIONS = {"allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 
 
 def is_json_object(payload: Column) -> Column:
-    """True when the text parses as one JSON object and nothing follows it."""
-    return (F.coalesce(F.json_object_keys(payload).isNotNull()
-                       & payload.rlike(r"\}\s*$"), F.lit(False)))
+    """True when the text is exactly one JSON object.
+
+    The JSON functions stop reading after the first value.  Set into an array and into another object, the text leaves
+    those whole only if nothing follows its object.  The parser would also accept names in single quotes.
+    """
+    alone = ((F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1)
+             & F.json_object_keys(F.concat(F.lit('{"x":'), payload, F.lit("}"))).isNotNull())
+    return F.coalesce(payload.rlike(r'^\s*\{\s*["}]') & F.json_object_keys(payload).isNotNull() & alone, F.lit(False))
 
 
 def decode_json(payload: Column, schema: T.StructType) -> Column:
@@ -36,10 +41,6 @@ def parse_event_time(text: Column) -> Column:
     return F.when(text.rlike(TIME_PATTERN), F.try_to_timestamp(text, F.lit(TIME_FORMAT)))
 
 
-def epoch_millis_to_timestamp(millis: Column) -> Column:
-    return F.timestamp_millis(millis)
-
-
 def decode_feed(df: DataFrame, schema: T.StructType, payload: str = "payload",
                 keep: list[str] | tuple[str, ...] | None = None, flag: str | None = None) -> DataFrame:
     """Decode a feed's payload column into top-level fields.

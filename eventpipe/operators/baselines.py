@@ -39,16 +39,19 @@ def trailing_stats(df: DataFrame, key: str, ts: str, value: str, span_seconds: i
     upto_start = ordered.rangeBetween(Window.unboundedPreceding, -span_us - 1)
     shifted = both.withColumn("_x0", F.min_by(value, "_us").over(part)).withColumn(
         "_d", F.col(value).cast("double") - F.col("_x0"))
+    squares_so_far = F.coalesce(F.sum(F.col("_d") * F.col("_d")).over(upto_now), F.lit(0.0))
     totals = {}
     for name, expr in {"n": F.lit(1.0), "s": F.col("_d"), "q": F.col("_d") * F.col("_d")}.items():
         totals[name] = (F.coalesce(F.sum(expr).over(upto_now), F.lit(0.0))
                         - F.coalesce(F.sum(expr).over(upto_start), F.lit(0.0)))
-    stats = shifted.select("*", *[c.alias(f"_{k}") for k, c in totals.items()]).where("_target")
+    stats = shifted.select("*", *[c.alias(f"_{k}") for k, c in totals.items()],
+                           squares_so_far.alias("_all")).where("_target")
     shift_mean = F.when(F.col("_n") > 0, F.col("_s") / F.col("_n"))
     mean_square = F.col("_q") / F.col("_n")
     var = mean_square - shift_mean * shift_mean
-    noise = F.lit(8 * EPSILON) * F.greatest(F.col("_n"), F.lit(1.0)) * mean_square
+    # The frame's totals are differences of running totals, so they carry the rounding of those.
+    noise = F.lit(8 * EPSILON) * F.greatest(F.col("_n"), F.lit(1.0)) * F.greatest(mean_square, F.col("_all") / F.col("_n"))
     sd = F.when(F.col("_n") > 0, F.when(var > noise, F.sqrt(var)).otherwise(F.lit(0.0)))
     out = stats.select("*", F.round(F.col("_n")).cast("long").alias(f"{prefix}n"),
                        (F.col("_x0") + shift_mean).alias(f"{prefix}mean"), sd.alias(f"{prefix}sd"))
-    return out.drop("_us", "_span", "_bucket", "_target", "_x0", "_d", "_n", "_s", "_q")
+    return out.drop("_us", "_span", "_bucket", "_target", "_x0", "_d", "_n", "_s", "_q", "_all")

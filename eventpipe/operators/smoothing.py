@@ -2,8 +2,7 @@
 
 ``s_1 = x_1`` and ``s_n = alpha * x_n + (1 - alpha) * s_(n-1)``.  Unrolled,
 ``s_n`` weighs ``x_(n-k)`` by ``alpha * (1 - alpha)^k``, so rows more than a
-few hundred positions back contribute less than double precision can hold
-(``0.8^512`` is about ``1e-50``).  Each key's rows are numbered (a chunked
+far enough back contribute less than double precision can hold.  Each key's rows are numbered (a chunked
 running count, so a hot key stays spread out) and cut into blocks of
 ``block`` rows; every block is evaluated together with the block before it,
 starting the recurrence at that earlier block's first row, as a closed-form
@@ -16,6 +15,8 @@ the true and the assumed starting value.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,9 +24,16 @@ from eventpipe.operators.running import running_aggregate
 
 
 def ewma(df: DataFrame, key: str, order: list[str], value: str, out: str, chunk: Column,
-         alpha: float = 0.2, block: int = 512) -> DataFrame:
-    """Add ``out``, the smoothed ``value`` after each row of ``key`` in ``order``."""
+         alpha: float = 0.2, block: int | None = None) -> DataFrame:
+    """Add ``out``, the smoothed ``value`` after each row of ``key`` in ``order``.
+
+    ``alpha`` lies between 0 and 1, both excluded.  By default a block is as long as it takes for a row's weight to fall
+    below 1e-17, so the warm-up leaves no error and the powers in the closed form stay in range.
+    """
+    if not 0 < alpha < 1:
+        raise ValueError("alpha must lie between 0 and 1")
     decay = 1.0 - alpha
+    block = block or math.ceil(-17 * math.log(10) / math.log(decay))
     numbered = running_aggregate(df.withColumn("_one", F.lit(1)), "_one", "_rn", [key], order, chunk)
     numbered = numbered.drop("_one").withColumn("_blk", F.floor((F.col("_rn") - 1) / F.lit(block)))
     # Each row is evaluated in its own block and serves as warm-up for the next

@@ -20,11 +20,9 @@ def payload_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Every distinct record of the six feeds whose payload is not exactly one JSON object."""
     parts = []
     for feed in FEEDS:
-        rows = read_feed(spark, base, feed).select("record_id", "partition_no", "msg_offset", "payload")
-        if feed == "sensor_feed":
-            rows = rows.dropDuplicates(["partition_no", "msg_offset"])
-        bad = rows.where(~is_json_object(F.col("payload")))
-        parts.append(bad.select(F.lit(feed).alias("feed"), "record_id", "partition_no", "msg_offset"))
+        bad = read_feed(spark, base, feed).where(~is_json_object(F.col("payload"))).select(
+            F.lit(feed).alias("feed"), "record_id", "partition_no", "msg_offset")
+        parts.append(bad.dropDuplicates(["partition_no", "msg_offset"]) if feed == "sensor_feed" else bad)
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -32,12 +30,12 @@ def feed_lag_report(spark: SparkSession, base: str) -> DataFrame:
     """Arrival lag per feed and event day: records, over 30 minutes late, early, and the largest lag."""
     parts = []
     for feed, field in TIMED_FEEDS.items():
-        rows = read_feed(spark, base, feed)
+        timed = read_feed(spark, base, feed).select(
+            F.lit(feed).alias("feed"), "partition_no", "msg_offset", "logged_at",
+            parse_event_time(_json_text_field(F.col("payload"), field)).alias("ts"))
         if feed == "sensor_feed":
-            rows = rows.dropDuplicates(["partition_no", "msg_offset"])
-        timed = rows.select(F.lit(feed).alias("feed"), "logged_at",
-                            parse_event_time(_json_text_field(F.col("payload"), field)).alias("ts"))
-        parts.append(timed.where(F.col("ts").isNotNull()))
+            timed = timed.dropDuplicates(["partition_no", "msg_offset"])
+        parts.append(timed.where(F.col("ts").isNotNull()).drop("partition_no", "msg_offset"))
     rows = reduce(DataFrame.unionByName, parts)
     lag = F.floor((F.unix_micros("logged_at") - F.unix_micros("ts")) / F.lit(1_000_000)).cast("bigint")
     lagged = rows.select("feed", F.to_date("ts").alias("day"), lag.alias("lag"))

@@ -36,9 +36,13 @@ def flat_items(invoices: DataFrame, with_card: bool = False) -> DataFrame:
     return flatten_invoices(invoices, with_card=with_card)
 
 
-def deduplicated(spark: SparkSession, base: str) -> DataFrame:
-    """One decoded invoice per distinct InvoiceNumber: its earliest-logged record (ties: smaller record_id)."""
-    decoded = feeds.invoices(spark, base).where(F.col("InvoiceNumber").isNotNull())
+def deduplicated(spark: SparkSession, base: str, *fields: str) -> DataFrame:
+    """The named fields of one invoice per distinct InvoiceNumber: its earliest-logged record (ties: smaller record_id).
+
+    Only these fields are decoded and shuffled.
+    """
+    decoded = feeds.invoices(spark, base).where(F.col("InvoiceNumber").isNotNull()).select(
+        "InvoiceNumber", "logged_at", "record_id", *fields)
     return earliest_per_key(decoded, "InvoiceNumber", order=("logged_at", "record_id"))
 
 
@@ -68,7 +72,8 @@ def invoice_quarantine(spark: SparkSession, base: str) -> DataFrame:
 
 def invoice_total_mismatch(spark: SparkSession, base: str) -> DataFrame:
     """Invoices whose stated total or item count disagrees with their line items."""
-    inv = deduplicated(spark, base).where(F.col("InvoiceLineItems").isNotNull())
+    inv = deduplicated(spark, base, "TotalAmount", "NumberOfItems", "InvoiceLineItems").where(
+        F.col("InvoiceLineItems").isNotNull())
     items_total = F.aggregate("InvoiceLineItems", F.lit(0.0).cast("double"),
                               lambda acc, it: acc + F.coalesce(it["TotalValue"], F.lit(0.0)))
     checked = inv.select("InvoiceNumber", "TotalAmount", items_total.alias("items_total"), "NumberOfItems",
@@ -80,22 +85,25 @@ def invoice_total_mismatch(spark: SparkSession, base: str) -> DataFrame:
 
 def store_daily_sales(spark: SparkSession, base: str) -> DataFrame:
     """Invoices and revenue per store per UTC day."""
-    inv = deduplicated(spark, base).where(F.col("CreatedTime").isNotNull())
+    inv = deduplicated(spark, base, "StoreID", "CreatedTime", "TotalAmount").where(F.col("CreatedTime").isNotNull())
     return (inv.groupBy("StoreID", F.to_date(millis_to_timestamp(F.col("CreatedTime"))).alias("day"))
             .agg(F.count("*").alias("invoices"), F.sum("TotalAmount").alias("revenue")))
 
 
 def top_items_by_state(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
     """The ``n`` line items with the highest sales value in each delivery state."""
-    items = flat_items(deduplicated(spark, base)).where(F.col("State").isNotNull() & F.col("ItemCode").isNotNull())
-    value = items.groupBy("State", "ItemCode").agg(F.coalesce(F.sum("TotalValue"), F.lit(0.0)).alias("value"))
+    items = deduplicated(spark, base, "DeliveryAddress", "InvoiceLineItems").select(
+        "DeliveryAddress.State", F.inline("InvoiceLineItems")).where(F.col("State").isNotNull() & F.col("ItemCode").isNotNull())
+    # Exact sums: equal totals rank by code, in whatever order the items are added.
+    total = F.sum(F.col("TotalValue").try_cast("decimal(28,6)")).cast("double")
+    value = items.groupBy("State", "ItemCode").agg(F.coalesce(total, F.lit(0.0)).alias("value"))
     top = top_n_per_group(value, ["State"], [F.col("value").desc(), F.col("ItemCode").asc()], n)
     return top.select("State", "rank", "ItemCode", "value")
 
 
 def payment_mix_by_store(spark: SparkSession, base: str) -> DataFrame:
     """Invoices per store by payment method, one column per method plus ``other``."""
-    inv = deduplicated(spark, base)
+    inv = deduplicated(spark, base, "StoreID", "PaymentMethod")
     methods = {"card": "CARD", "cash": "CASH", "upi": "UPI"}
     counts = [F.count(F.when(F.col("PaymentMethod") == v, 1)).alias(k) for k, v in methods.items()]
     other = F.count(F.when(~F.coalesce(F.col("PaymentMethod").isin(*methods.values()), F.lit(False)), 1))
@@ -109,15 +117,16 @@ def normalised_city(city: Column) -> Column:
 
 def deliveries_by_city(spark: SparkSession, base: str) -> DataFrame:
     """Home deliveries and their value per city, matching city names regardless of case and padding."""
-    inv = deduplicated(spark, base).where((F.col("DeliveryType") == "HOME-DELIVERY")
-                                          & F.col("DeliveryAddress.City").isNotNull())
+    inv = deduplicated(spark, base, "DeliveryType", "DeliveryAddress", "TotalAmount").where(
+        (F.col("DeliveryType") == "HOME-DELIVERY") & F.col("DeliveryAddress.City").isNotNull())
     cities = inv.select(normalised_city(F.col("DeliveryAddress.City")).alias("city"), "TotalAmount").where(
         F.col("city") != "")
     return cities.groupBy("city").agg(F.count("*").alias("deliveries"), F.sum("TotalAmount").alias("value"))
 
 
 def _carded(spark: SparkSession, base: str) -> DataFrame:
-    inv = deduplicated(spark, base).where(F.col("CustomerCardNo").isNotNull() & F.col("CreatedTime").isNotNull())
+    inv = deduplicated(spark, base, "CustomerCardNo", "CreatedTime", "TotalAmount").where(
+        F.col("CustomerCardNo").isNotNull() & F.col("CreatedTime").isNotNull())
     return inv.withColumn("created_ts", millis_to_timestamp(F.col("CreatedTime")))
 
 
@@ -151,7 +160,7 @@ def basket_item_pairs(spark: SparkSession, base: str, min_invoices: int = 5) ->
     listed.  Pairs are listed within one basket only, so the work per basket
     is bounded by its size.
     """
-    inv = deduplicated(spark, base).select(
+    inv = deduplicated(spark, base, "InvoiceLineItems").select(
         "InvoiceNumber",
         F.array_distinct(F.filter(F.transform("InvoiceLineItems", lambda it: it["ItemCode"]),
                                   lambda c: c.isNotNull())).alias("items"))
@@ -159,10 +168,9 @@ def basket_item_pairs(spark: SparkSession, base: str, min_invoices: int = 5) ->
     frequent = singles.groupBy("item").agg(F.count("*").alias("_n")).where(F.col("_n") >= min_invoices)
     kept = singles.join(frequent.select("item"), "item", "left_semi")
     baskets = kept.groupBy("InvoiceNumber").agg(F.array_sort(F.collect_list("item")).alias("items"))
-    pairs = baskets.select(F.explode(F.filter(
-        F.flatten(F.transform("items", lambda a: F.transform("items", lambda b: F.struct(a.alias("item_a"),
-                                                                                         b.alias("item_b"))))),
-        lambda p: p["item_a"] < p["item_b"])).alias("p")).select("p.*")
+    # The products are sorted, so each is paired with those after it.
+    placed = baskets.select("items", F.posexplode("items").alias("at", "item_a"))
+    pairs = placed.select("item_a", F.explode(F.slice("items", F.col("at") + 2, F.size("items"))).alias("item_b"))
     return (pairs.groupBy("item_a", "item_b").agg(F.count("*").alias("invoices"))
             .where(F.col("invoices") >= min_invoices))
 
@@ -225,11 +233,6 @@ def flatten_invoice_lines(lines: DataFrame, value: str = "value",
     return flat_items(docs)
 
 
-def invoice_files_schema(spark: SparkSession, folder: str) -> T.StructType:
-    """The schema Spark infers from a dedicated folder of invoice JSON-lines files."""
-    return spark.read.json(folder).schema
-
-
 def flatten_invoice_files(spark: SparkSession, folder: str, schema: T.StructType | None = None) -> DataFrame:
     """Flat line items of every line of a folder of invoice JSON-lines files (batch form).
 
@@ -273,12 +276,14 @@ def customer_rewards(items: DataFrame, tier: str = "PRIME", rate: str = REWARD_R
 
     Each item's TotalValue is rounded half-up to cents and summed exactly as a
     decimal; points are the exact product with ``rate``, truncated toward zero.
+    A value beyond 16 digits before the point counts as null, and so do points
+    beyond the int range.
     """
     kept = items.where(F.col("CustomerType") == F.lit(tier))
-    cents = F.col("TotalValue").cast("decimal(18,2)")
+    cents = F.col("TotalValue").try_cast("decimal(18,2)")
     totals = kept.groupBy("CustomerCardNo").agg(F.sum(cents).alias("_total"))
     return totals.select("CustomerCardNo", F.col("_total").cast("double").alias("TotalPurchase"),
-                         (F.col("_total") * F.lit(rate).cast("decimal(3,2)")).cast("int").alias("AggregatedRewards"))
+                         (F.col("_total") * F.lit(rate).cast("decimal(3,2)")).try_cast("int").alias("AggregatedRewards"))
 
 
 def customer_rewards_job(spark: SparkSession, base: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,7 +68,8 @@ def store_sales_forecast(spark: SparkSession, base: str, horizon_days: int = 7)
 
 
 def _card_features(spark: SparkSession, base: str) -> DataFrame:
-    inv = invoices.deduplicated(spark, base).where(F.col("CustomerCardNo").isNotNull())
+    inv = invoices.deduplicated(
+        spark, base, "CustomerCardNo", "TotalAmount", "InvoiceLineItems", "DeliveryType", "PaymentMethod", "CustomerType").where(F.col("CustomerCardNo").isNotNull())
     return inv.groupBy("CustomerCardNo").agg(
         F.count("*").cast("double").alias("invoices"),
         F.coalesce(F.avg("TotalAmount"), F.lit(0.0)).alias("avg_amount"),
@@ -104,8 +105,10 @@ def customer_segments(spark: SparkSession, base: str, k: int = 4, seed: int = 7)
     rfm = invoices.card_rfm(spark, base).withColumn("spend_log", F.log1p(F.greatest(F.col("spend"), F.lit(0.0))))
     rfm = rfm.withColumn("freq", F.col("invoices").cast("double")).withColumn("rec", F.col("recency_days").cast("double"))
     rfm = _materialised(rfm)
-    pipe = Pipeline(stages=[VectorAssembler(inputCols=["rec", "freq", "spend_log"], outputCol="raw",
-                                            handleInvalid="skip"),
+    # A card without a known time or total keeps its place with the median of the others.
+    names = ["rec", "freq", "spend_log"]
+    pipe = Pipeline(stages=[Imputer(inputCols=names, outputCols=[f"{n}_known" for n in names], strategy="median"),
+                            VectorAssembler(inputCols=[f"{n}_known" for n in names], outputCol="raw"),
                             StandardScaler(inputCol="raw", outputCol="features", withMean=True),
                             KMeans(k=k, seed=seed, maxIter=100, tol=1e-6, featuresCol="features",
                                    predictionCol="segment")])
@@ -131,25 +134,30 @@ def sensor_anomaly_model(spark: SparkSession, base: str, cutoff: float = 6.0) ->
                          "mad", score.alias("score"), (score > cutoff).alias("is_anomaly"))
 
 
-def sensor_forecast(spark: SparkSession, base: str, history_hours: int = 24) -> DataFrame:
-    """Each sensor's mean reading in the hour after its last reading, from a trend over recent hours."""
+def sensor_forecast(spark: SparkSession, base: str, half_life_hours: float = 12.0) -> DataFrame:
+    """Each sensor's mean reading in the hour after its last reading, from its whole history.
+
+    A straight line is fitted to the hourly means; an hour counts half as much as one ``half_life_hours`` later.
+    """
     from eventpipe.plans.sensors import _readings
     hourly = (_readings(spark, base).groupBy(F.col("msg_key").alias("sensor"),
                                              F.date_trunc("hour", "event_time").alias("hour"))
               .agg(F.avg("Reading").alias("mean_reading")))
     last = hourly.groupBy("sensor").agg(F.max("hour").alias("last_hour"))
     recent = hourly.join(last, "sensor").withColumn(
-        "h", ((F.unix_seconds("hour") - F.unix_seconds("last_hour")) / 3600).cast("double")).where(
-        F.col("h") > -history_hours)
+        "h", ((F.unix_seconds("hour") - F.unix_seconds("last_hour")) / 3600).cast("double")).withColumn(
+        "w", F.pow(F.lit(2.0), F.col("h") / F.lit(half_life_hours)))
     fit = recent.groupBy("sensor", "last_hour").agg(
-        F.count("*").alias("n"), F.sum("h").alias("sx"), F.sum("mean_reading").alias("sy"),
-        F.sum(F.col("h") * F.col("mean_reading")).alias("sxy"), F.sum(F.col("h") * F.col("h")).alias("sxx"))
+        F.count("*").alias("hours"), F.sum("w").alias("n"), F.sum(F.col("w") * F.col("h")).alias("sx"),
+        F.sum(F.col("w") * F.col("mean_reading")).alias("sy"),
+        F.sum(F.col("w") * F.col("h") * F.col("mean_reading")).alias("sxy"),
+        F.sum(F.col("w") * F.col("h") * F.col("h")).alias("sxx"))
     denom = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when(denom != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(0.0)
+    slope = F.when(F.col("hours") > 1, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(0.0)
     fit = fit.withColumn("slope", slope).withColumn("intercept", (F.col("sy") - F.col("slope") * F.col("sx")) / F.col("n"))
     return fit.select("sensor", (F.col("last_hour") + F.expr("INTERVAL 1 HOUR")).alias("forecast_hour"),
                       (F.col("intercept") + F.col("slope")).alias("forecast_reading"),
-                      F.col("n").alias("history_hours"))
+                      F.col("hours").alias("history_hours"))
 
 
 def click_through_model(spark: SparkSession, base: str) -> DataFrame:

@@ -33,7 +33,8 @@ def sensor_replay_dedup(spark: SparkSession, base: str) -> DataFrame:
 def _decoded_distinct(spark: SparkSession, base: str) -> DataFrame:
     from eventpipe.functions import schemas
     from eventpipe.functions.decoding import decode_feed, parse_event_time
-    rows = decode_feed(distinct_sensor_rows(spark, base), schemas.SENSOR)
+    keep = ["record_id", "partition_no", "msg_offset", "msg_key", "logged_at"]
+    rows = distinct_records(decode_feed(read_feed(spark, base, "sensor_feed"), schemas.SENSOR, keep=keep))
     return rows.withColumn("event_time", parse_event_time(F.col("CreatedTime")))
 
 

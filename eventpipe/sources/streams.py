@@ -98,8 +98,8 @@ def read_topic(spark: SparkSession, source: str, topic: str | None = None, start
 
 
 def saved_start_positions(spark: SparkSession, archive: str, checkpoint: str) -> DataFrame:
-    """Per-partition start offsets, computed at first start and kept beside the checkpoint."""
-    target = f"{checkpoint.rstrip('/')}_start_positions"
+    """Per-partition start offsets, computed at first start and kept in the checkpoint folder."""
+    target = f"{checkpoint.rstrip('/')}/start_positions"
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(target)

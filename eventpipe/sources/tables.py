@@ -25,23 +25,8 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
-def spread_scan(df: DataFrame, key: str = "record_id") -> DataFrame:
-    """Spread a scan that yields fewer input splits than the cluster has cores.
-
-    Parsing payloads is the costliest step of the feed jobs, and a table stored
-    as one unsplittable file part would parse on a single core.  Such a scan is
-    hash-partitioned by ``key`` over all cores first.  A large table already
-    splits into at least as many scan tasks and is returned unchanged, so no
-    shuffle is added where the data is big.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, key)
-
-
 def read_feed(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """One feed archive, spread over the cluster's cores before any payload parsing."""
+    """One feed archive."""
     if name not in FEEDS:
         raise ValueError(f"unknown feed {name!r}; expected one of {FEEDS}")
-    return spread_scan(read_table(spark, base, name))
+    return read_table(spark, base, name)

@@ -18,14 +18,13 @@ windows still open rather than by the whole history.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventpipe.operators.watermark import arrival_watermark, is_late
 from eventpipe.plans.trades import SIDES, window_totals
 from eventpipe.operators.windows import parse_duration, tumbling_start
-from eventpipe.streaming.sinks import BatchFn, batch_folder
+from eventpipe.streaming.sinks import BatchFn, batch_folder, path_exists
 
 
 def exact_window_changelog(path: str, size: str = "15 minutes", delay: str = "30 minutes") -> BatchFn:
@@ -40,30 +39,24 @@ def exact_window_changelog(path: str, size: str = "15 minutes", delay: str = "30
         try:
             spark = batch.sparkSession
             earlier_seen = None
-            if batch_id > 0:
-                try:
-                    seen = spark.read.parquet(marks).where(F.col("batch_id") < batch_id)
-                    earlier_seen = seen.agg(F.max("seen")).first()[0]
-                except AnalysisException:
-                    earlier_seen = None
+            if batch_id > 0 and path_exists(spark, marks):
+                seen = spark.read.parquet(marks).where(F.col("batch_id") < batch_id)
+                earlier_seen = seen.agg(F.max("seen")).first()[0]
             seed = F.lit(earlier_seen).cast("timestamp") if earlier_seen is not None else None
             marked = arrival_watermark(batch, "event_time", delay_seconds=delay_s, seen_before=seed)
             marked = marked.where(F.col("event_time").isNotNull())
             end = tumbling_start(F.col("event_time"), size) + F.make_dt_interval(secs=F.lit(size_s))
             kept = marked.where(~is_late(end, F.col("watermark")))
             changed = window_totals(kept, size)
-            if batch_id > 0:
-                try:
-                    log = spark.read.parquet(path).where(F.col("batch_id") < batch_id)
-                    if earlier_seen is not None:
-                        log = log.where(F.col("window_end") > seed - F.make_dt_interval(secs=F.lit(delay_s)))
-                    prior = (log.groupBy("window_start")
-                             .agg(*[F.max_by(F.col(k), F.col("batch_id")).alias(f"_p_{k}") for k in SIDES]))
-                    changed = changed.join(prior, "window_start", "left").select(
-                        "window_start", "window_end",
-                        *[(F.col(k) + F.coalesce(F.col(f"_p_{k}"), F.lit(0))).cast("bigint").alias(k) for k in SIDES])
-                except AnalysisException:
-                    pass
+            if batch_id > 0 and path_exists(spark, path):
+                log = spark.read.parquet(path).where(F.col("batch_id") < batch_id)
+                if earlier_seen is not None:
+                    log = log.where(F.col("window_end") > seed - F.make_dt_interval(secs=F.lit(delay_s)))
+                prior = (log.groupBy("window_start")
+                         .agg(*[F.max_by(F.col(k), F.col("batch_id")).alias(f"_p_{k}") for k in SIDES]))
+                changed = changed.join(prior, "window_start", "left").select(
+                    "window_start", "window_end",
+                    *[(F.col(k) + F.coalesce(F.col(f"_p_{k}"), F.lit(0))).cast("bigint").alias(k) for k in SIDES])
             changed.write.mode("overwrite").parquet(batch_folder(path, batch_id))
             batch_max = batch.agg(F.max("event_time").alias("seen"))
             new_seen = batch_max.select((F.greatest(F.col("seen"), seed) if seed is not None else F.col("seen"))

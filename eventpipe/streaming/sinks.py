@@ -94,6 +94,11 @@ def _fs(spark: SparkSession, path: str):
     return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    _, root, fs = _fs(spark, path)
+    return fs.exists(root)
+
+
 def latest_snapshot(spark: SparkSession, table: str) -> str | None:
     """The newest complete snapshot folder ``table/version=N`` of a versioned table, if any."""
     jvm, root, fs = _fs(spark, table)
@@ -119,7 +124,9 @@ def upsert_writer(table: str, keys: list[str], order_by: list[str], initial: Cal
 
     Each batch reads the newest snapshot, keeps per key the row with the
     greatest ``order_by`` among the stored and new rows, and writes snapshot
-    ``version=batch_id`` (a replay rewrites the same version).  A running
+    with the next version number.  Versions don't depend on batch ids, which
+    start anew with a new checkpoint.  A replayed batch changes nothing, as its
+    rows are already among the stored ones.  A running
     stream-static join can keep reading an older snapshot while the new one
     is written.  With ``restrict_to_known`` keys absent from the table are
     ignored, as for a table that only accepts updates.
@@ -127,31 +134,17 @@ def upsert_writer(table: str, keys: list[str], order_by: list[str], initial: Cal
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         previous = latest_snapshot(spark, table)
-        if previous is not None and previous.endswith(f"version={batch_id}"):
-            # A replayed batch: rebuild from the snapshot before it.
-            previous = _snapshot_before(spark, table, batch_id)
         current = spark.read.parquet(previous) if previous else (initial() if initial else None)
         if current is None:
             result = batch
         else:
             changes = batch.join(current.select(*keys), keys, "left_semi") if restrict_to_known else batch
             result = upsert(current, changes, keys, order_by)
-        result.write.mode("overwrite").parquet(f"{table.rstrip('/')}/version={batch_id}")
+        version = int(previous.rsplit("=", 1)[1]) + 1 if previous else 0
+        result.write.mode("overwrite").parquet(f"{table.rstrip('/')}/version={version}")
     return write
 
 
-def _snapshot_before(spark: SparkSession, table: str, batch_id: int) -> str | None:
-    jvm, root, fs = _fs(spark, table)
-    best = None
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("version=") and int(name.split("=", 1)[1]) < batch_id and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            v = int(name.split("=", 1)[1])
-            best = v if best is None or v > best else best
-    return None if best is None else f"{table.rstrip('/')}/version={best}"
-
-
 def fan_out(sinks: list[BatchFn]) -> BatchFn:
     """One batch function delivering the same batch to several sinks.
 
