@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -22,13 +23,15 @@ def checkpoint_root(spark: SparkSession, fallback_prefix: str = "eventpipe-") ->
 
     A cluster names it in ``spark.checkpoint.dir``; that setting is read from
     the session.  Without it, the context's checkpoint folder is used if one
-    was set.  Only when neither exists (a local run or a test) is a fresh
-    private folder made and set as the context's checkpoint folder; the
-    setting itself cannot change once the session runs.
+    was set.  When neither exists, a session within one process gets a fresh
+    private folder, which becomes the context's checkpoint folder; on a cluster
+    that is an error, as its machines could not share such a folder.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         root = tempfile.mkdtemp(prefix=fallback_prefix)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)

@@ -89,8 +89,8 @@ def test_sliding_windows_and_measures(spark):
     df = spark.createDataFrame([(dt.datetime(2026, 2, 1, 0, 7), "BUY", 5), (dt.datetime(2026, 2, 1, 0, 7), None, 1),
                                 (None, "SELL", 2)], "ts timestamp, t string, a int")
     pairs = assign_windows(df, "ts", "15 minutes", "5 minutes")
-    starts = sorted({r.window_start.minute + 60 * (r.window_start.day - 1) * 24 for r in pairs.collect()})
-    assert starts == [-10 + 24 * 60 * 0 + 0 if False else s for s in starts] and len(starts) == 3
+    starts = sorted({r.window_start for r in pairs.collect()})
+    assert starts == [dt.datetime(2026, 1, 31, 23, 55), dt.datetime(2026, 2, 1, 0, 0), dt.datetime(2026, 2, 1, 0, 5)]
     measured = conditional_measures(df, "t", "a", {"buy": "BUY"}).select("buy").collect()
     assert [r.buy for r in measured] == [5, 0, 0]
 
