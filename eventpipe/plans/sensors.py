@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventpipe.operators.baselines import trailing_stats
 from eventpipe.operators.dedup import distinct_records
-from eventpipe.operators.running import time_chunk
+from eventpipe.operators.running import neighbour_values, time_chunk
 from eventpipe.operators.sessions import runs_where
 from eventpipe.operators.sketches import approx_quantiles
 from eventpipe.operators.smoothing import ewma
 from eventpipe.operators.upsert import latest_per_key
 from eventpipe.operators.watermark import MICROS, arrival_watermark, is_late
-from eventpipe.operators.windows import assign_windows, tumbling_start
+from eventpipe.operators.windows import assign_windows, parse_duration, tumbling_start
 from eventpipe.plans import feeds
 from eventpipe.sources.tables import read_feed
 
@@ -44,6 +44,12 @@ def _readings(spark: SparkSession, base: str) -> DataFrame:
         F.col("msg_key").isNotNull() & F.col("event_time").isNotNull() & F.col("Reading").isNotNull())
 
 
+def _peaks(pairs: DataFrame) -> DataFrame:
+    """The greatest reading per sensor and window of (record, window) pairs."""
+    return (pairs.groupBy(F.col("msg_key").alias("SensorID"), "window_start", "window_end")
+            .agg(F.max("Reading").alias("MaxReading")))
+
+
 def sliding_peaks(readings: DataFrame, drop_late: bool) -> DataFrame:
     """Max reading per sensor per 15-minute window sliding by 5 minutes.
 
@@ -55,8 +61,7 @@ def sliding_peaks(readings: DataFrame, drop_late: bool) -> DataFrame:
     pairs = assign_windows(readings, "event_time", SIZE, SLIDE)
     if drop_late:
         pairs = pairs.where(~is_late(F.col("window_end"), F.col("watermark")))
-    return (pairs.groupBy(F.col("msg_key").alias("SensorID"), "window_start", "window_end")
-            .agg(F.max("Reading").alias("MaxReading")))
+    return _peaks(pairs)
 
 
 def sensor_peaks(spark: SparkSession, base: str) -> DataFrame:
@@ -106,7 +111,6 @@ def sensor_zscore_anomalies(spark: SparkSession, base: str, sigmas: float = 4.0,
 
 def sensor_gaps(spark: SparkSession, base: str, gap_minutes: int = 30) -> DataFrame:
     """Silences longer than ``gap_minutes`` between consecutive distinct reading times of a sensor."""
-    from eventpipe.operators.running import neighbour_values
     times = (feeds.sensors(spark, base).where(F.col("msg_key").isNotNull() & F.col("event_time").isNotNull())
              .select(F.col("msg_key").alias("sensor"), "event_time").distinct())
     paired = neighbour_values(times, ["sensor"], ["event_time"], time_chunk("event_time"),
@@ -163,3 +167,45 @@ def sensor_daily_rollup(spark: SparkSession, base: str) -> DataFrame:
         F.avg("Reading").alias("avg_reading"), F.max("Reading").alias("max_reading"))
     level = (F.when(F.col("_gid") == 0, "sensor_day").when(F.col("_gid") == 2, "day").otherwise("all"))
     return grouped.select(level.alias("level"), "sensor", "day", "readings", "avg_reading", "max_reading")
+
+
+def sensor_peaks_native_watermark(spark: SparkSession, base: str, trigger: str = "1 minute") -> DataFrame:
+    """Sliding-window peaks as a stream gives them whose batches start every ``trigger``.
+
+    Its watermark moves between batches only: a record meets the greatest event time of all batches before the
+    preceding one, minus the delay.  One row per batch decides that, so the feed itself is never sorted.
+    """
+    readings = feeds.sensors(spark, base).withColumn("batch", time_chunk("logged_at", parse_duration(trigger)))
+    seen = readings.groupBy("batch").agg(F.max("event_time").alias("seen"))
+    earlier = Window.orderBy("batch").rangeBetween(Window.unboundedPreceding, -2)
+    marks = seen.select("batch", F.greatest(
+        F.max("seen").over(earlier) - F.make_dt_interval(secs=F.lit(DELAY)),
+        F.timestamp_seconds(F.lit(0))).alias("watermark"))
+    pairs = assign_windows(readings.join(marks, "batch"), "event_time", SIZE, SLIDE)
+    return _peaks(pairs.where(~is_late(F.col("window_end"), F.col("watermark"))))
+
+
+def sensor_regular_series(spark: SparkSession, base: str, step: str = "15 minutes",
+                          longest_gap: str = "6 hours") -> DataFrame:
+    """Each sensor's readings as an even series, on a straight line between readings but not across long silences.
+
+    Readings with equal times are averaged.  A value never leaves the range of the two readings around it.
+    """
+    step_us, gap_us = parse_duration(step) * MICROS, parse_duration(longest_gap) * MICROS
+    points = _readings(spark, base).groupBy(F.col("msg_key").alias("sensor"), "event_time").agg(
+        F.avg("Reading").alias("reading"))
+    spans = neighbour_values(points, ["sensor"], ["event_time"], time_chunk("event_time"),
+                             {"next_time": "event_time", "next_reading": "reading"}, direction="next")
+    start, end = F.unix_micros("event_time"), F.unix_micros("next_time")
+    # Grid times from this reading up to, but without, the next one; across a long gap only the reading's own.
+    first = F.ceil(start / F.lit(step_us)) * step_us
+    last = F.when(end - start <= gap_us, end - 1).otherwise(start)
+    last = F.floor(F.coalesce(last, start) / F.lit(step_us)) * step_us
+    grid = spans.where(first <= last).withColumn("at", F.explode(F.sequence(first, last, F.lit(step_us))))
+    share = (F.col("at") - start) / (end - start)
+    line = F.col("reading") + (F.col("next_reading") - F.col("reading")) * share
+    inside = F.least(F.greatest(line, F.least("reading", "next_reading")), F.greatest("reading", "next_reading"))
+    between = F.col("at") > start
+    return grid.select("sensor", F.timestamp_micros("at").alias("time"),
+                       F.when(between, inside).otherwise(F.col("reading")).alias("value"),
+                       between.alias("interpolated"))
