@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventpipe.operators.windows import parse_duration
+from eventpipe.session import checkpoint_root
 
 
 def time_range(ts: Column, anchor: Column, within: str | int) -> Column:
@@ -42,3 +43,13 @@ def interval_join(left: DataFrame, right: DataFrame, on: str, left_ts: str, righ
     r = right.withColumnRenamed(on, "_r_key")
     cond = (left[on] == r["_r_key"]) & time_range(r[right_ts], left[left_ts], within)
     return left.join(r, cond, how).drop("_r_key")
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """``df`` written once to the checkpoint folder, and marked for broadcasting if it has at most ``max_rows`` rows.
+
+    For narrow tables only.  A larger one is joined as Spark chooses.
+    """
+    checkpoint_root(df.sparkSession)
+    kept = df.checkpoint(eager=True)
+    return F.broadcast(kept) if kept.count() <= max_rows else kept

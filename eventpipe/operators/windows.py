@@ -9,7 +9,7 @@ absorbs hot windows and hot keys before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventpipe.operators.watermark import MICROS
@@ -65,3 +65,32 @@ def conditional_measures(df: DataFrame, category: str, amount: str, labels: dict
     """Add one column per label holding ``amount`` on an exact match and 0 otherwise (null category too)."""
     return df.withColumns({name: F.when(F.col(category) == F.lit(value), F.col(amount)).otherwise(F.lit(0))
                            for name, value in labels.items()})
+
+
+def closing_times(df: DataFrame, ts: str, size: str | int, slide: str | int | None = None,
+                  delay: str | int = "30 minutes", arrival: str = "logged_at") -> DataFrame:
+    """When each window holding rows closes: (window_end, closed_at), one row per window.
+
+    A window closes with the first arrival of a row timed at or past its end plus ``delay``; rows that arrive after
+    that are late for it.  ``closed_at`` is null while no such row has come.  The rows are only aggregated, never
+    sorted; what is sorted has one row per window.
+    """
+    step = parse_duration(slide if slide is not None else size)
+    length = parse_duration(size)
+    late_by = F.make_dt_interval(secs=F.lit(parse_duration(delay)))
+    slots = df.where(F.col(ts).isNotNull()).groupBy(
+        tumbling_start(F.col(ts), step).alias("slot"), tumbling_start(F.col(ts) - late_by, step).alias("closes")).agg(
+        F.min(arrival).alias("arrival"))
+    held = [F.struct((F.col("slot") + F.make_dt_interval(secs=F.lit(s))).alias("window_end"),
+                     F.lit(None).cast("timestamp").alias("arrival")) for s in range(step, length + 1, step)]
+    closed = F.struct(F.col("closes").alias("window_end"), "arrival")
+    ends = slots.select(F.inline(F.array(closed, *held))).groupBy("window_end").agg(F.min("arrival").alias("arrival"))
+    # What closes a window closes all earlier ones.
+    onwards = Window.orderBy(F.col("window_end").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    return ends.select("window_end", F.min("arrival").over(onwards).alias("closed_at"))
+
+
+def drop_late(pairs: DataFrame, closings: DataFrame, arrival: str = "logged_at") -> DataFrame:
+    """The (row, window) pairs that arrived before their window closed."""
+    joined = pairs.join(closings, "window_end", "left")
+    return joined.where(F.col("closed_at").isNull() | (F.col(arrival) <= F.col("closed_at"))).drop("closed_at")

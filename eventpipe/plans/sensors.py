@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from eventpipe.operators.baselines import trailing_stats
 from eventpipe.operators.dedup import distinct_records
+from eventpipe.operators.joins import broadcast_if_small
 from eventpipe.operators.running import neighbour_values, time_chunk
 from eventpipe.operators.sessions import runs_where
 from eventpipe.operators.sketches import approx_quantiles
 from eventpipe.operators.smoothing import ewma
 from eventpipe.operators.upsert import latest_per_key
 from eventpipe.operators.watermark import MICROS, arrival_watermark, is_late
-from eventpipe.operators.windows import assign_windows, parse_duration, tumbling_start
+from eventpipe.operators.windows import assign_windows, closing_times, drop_late, parse_duration, tumbling_start
 from eventpipe.plans import feeds
 from eventpipe.sources.tables import read_feed
 
@@ -50,28 +51,19 @@ def _peaks(pairs: DataFrame) -> DataFrame:
             .agg(F.max("Reading").alias("MaxReading")))
 
 
-def sliding_peaks(readings: DataFrame, drop_late: bool) -> DataFrame:
-    """Max reading per sensor per 15-minute window sliding by 5 minutes.
+def sensor_peaks(spark: SparkSession, base: str) -> DataFrame:
+    """Highest reading per sensor over 15-minute windows sliding by 5 minutes, late (record, window) pairs dropped.
 
-    With ``drop_late`` each (record, window) pair whose window ends at or
-    before the record's arrival watermark is left out.
+    A pair is late when its window ended 30 minutes or more before the greatest event time logged earlier.
     """
-    if drop_late:
-        readings = arrival_watermark(readings, "event_time", delay_seconds=DELAY)
-    pairs = assign_windows(readings, "event_time", SIZE, SLIDE)
-    if drop_late:
-        pairs = pairs.where(~is_late(F.col("window_end"), F.col("watermark")))
-    return _peaks(pairs)
-
-
-def sensor_peaks(spark: SparkSession, base: str) -> DataFrame:
-    """Highest reading per sensor over sliding windows, late (record, window) pairs dropped."""
-    return sliding_peaks(feeds.sensors(spark, base), drop_late=True)
+    readings = feeds.sensors(spark, base)
+    closings = broadcast_if_small(closing_times(readings, "event_time", SIZE, SLIDE, DELAY))
+    return _peaks(drop_late(assign_windows(readings, "event_time", SIZE, SLIDE), closings))
 
 
 def sensor_peaks_batch_parity(spark: SparkSession, base: str) -> DataFrame:
     """Sliding-window peaks with every timed record counted: what a stream gives when nothing is late."""
-    return sliding_peaks(feeds.sensors(spark, base), drop_late=False)
+    return _peaks(assign_windows(feeds.sensors(spark, base), "event_time", SIZE, SLIDE))
 
 
 def late_sensor_rows(spark: SparkSession, base: str) -> DataFrame:
