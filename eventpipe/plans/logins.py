@@ -41,15 +41,18 @@ def last_login(spark: SparkSession, base: str) -> DataFrame:
     return merge_greatest(users, logins, "login_id", "last_login")
 
 
-def unknown_user_logins(spark: SparkSession, base: str) -> DataFrame:
-    """Decodable logins whose id is null or matches no user, for review."""
-    logins = feeds.logins(spark, base).where(F.col(feeds.OBJECT_FLAG))
-    users = feeds.users(spark, base).select("login_id")
-    unknown = logins.join(users, "login_id", "left_anti")
+def unknown_logins(logins: DataFrame, users: DataFrame) -> DataFrame:
+    """Decodable logins whose id is null or matches no user, with the reason."""
+    unknown = logins.where(F.col(feeds.OBJECT_FLAG)).join(users.select("login_id"), "login_id", "left_anti")
     reason = F.when(F.col("login_id").isNull(), "null_id").otherwise("unknown_id")
     return unknown.select("record_id", "login_id", F.col("event_time").alias("created_time"), reason.alias("reason"))
 
 
+def unknown_user_logins(spark: SparkSession, base: str) -> DataFrame:
+    """Decodable logins of nobody in the user table, for review."""
+    return unknown_logins(feeds.logins(spark, base), feeds.users(spark, base))
+
+
 def daily_active_users(spark: SparkSession, base: str) -> DataFrame:
     """Distinct known users and login records per UTC day (exact)."""
     logins = known_logins(spark, base).withColumn("day", F.to_date("event_time"))
@@ -95,34 +98,50 @@ def inactive_users(spark: SparkSession, base: str) -> DataFrame:
     return joined.where(~active).select("login_id", F.greatest("last_login", "_logged").alias("latest"))
 
 
-def last_login_history(spark: SparkSession, base: str) -> DataFrame:
-    """Versions of each user's last-login value as logins arrive (version 0 is the stored value).
+def first_login_versions(users: DataFrame) -> DataFrame:
+    """A history that holds each user's stored last login as version 0."""
+    never = F.lit(None).cast("timestamp")
+    return users.select("login_id", F.lit(0).alias("version"), "last_login", never.alias("valid_from"),
+                        never.alias("valid_to"))
+
+
+def extend_login_history(history: DataFrame, logins: DataFrame) -> DataFrame:
+    """The versions of each user's last login after more ``logins`` have arrived.
 
     A login makes a version when its time beats everything before it: the
-    stored value and all earlier-arriving logins.  The running maximum, the
-    version numbers and the next version's start are chunked per hour of
+    newest stored version and all earlier-arriving logins.  The running maximum,
+    the version numbers and the next version's start are chunked per hour of
     arrival so very active users are spread over tasks.  The logins that make
     a version are written once to the shared checkpoint folder: numbering,
     the next-version lookup and each user's first change all read that copy
-    instead of decoding the feed again for every branch.
+    instead of decoding the feed again for every branch.  Logins that the
+    history already covers change nothing.
     """
-    logins = known_logins(spark, base).select("login_id", "stored_login", "record_id", "logged_at", "event_time")
+    newest = history.where(F.col("valid_to").isNull()).select(
+        "login_id", F.col("last_login").alias("stored_login"), F.col("version").alias("stored_version"))
+    known = enrich(logins.where(F.col("event_time").isNotNull()), newest, "login_id").select(
+        "login_id", "stored_login", "stored_version", "record_id", "logged_at", "event_time")
     order = ["logged_at", "record_id"]
     chunk = time_chunk("logged_at")
-    prior = running_aggregate(logins, "event_time", "_prior_max", ["login_id"], order, chunk, how="max",
+    prior = running_aggregate(known, "event_time", "_prior_max", ["login_id"], order, chunk, how="max",
                               inclusive=False)
     best_before = F.greatest(F.col("_prior_max"), F.col("stored_login"))
     changes = prior.where(best_before.isNull() | (F.col("event_time") > best_before)).select(
-        "login_id", "record_id", "logged_at", "event_time", F.lit(1).alias("_one"))
-    checkpoint_root(spark)
+        "login_id", "stored_version", "record_id", "logged_at", "event_time", F.lit(1).alias("_one"))
+    checkpoint_root(history.sparkSession)
     changes = changes.checkpoint(eager=True)
-    numbered = running_aggregate(changes, "_one", "version", ["login_id"], order, chunk)
-    numbered = numbered.select("login_id", F.col("version").cast("int"), F.col("event_time").alias("last_login"),
-                               F.col("logged_at").alias("valid_from"), "record_id", "logged_at")
+    numbered = running_aggregate(changes, "_one", "_nth", ["login_id"], order, chunk)
+    numbered = numbered.select("login_id", (F.col("stored_version") + F.col("_nth")).cast("int").alias("version"),
+                               F.col("event_time").alias("last_login"), F.col("logged_at").alias("valid_from"),
+                               "record_id", "logged_at")
     versions = neighbour_values(numbered, ["login_id"], order, chunk, {"valid_to": "valid_from"}, direction="next")
-    first_change = numbered.groupBy("login_id").agg(F.min_by("valid_from", F.struct(*order)).alias("_first_from"))
-    users = feeds.users(spark, base)
-    zero = users.join(first_change, "login_id", "left").select(
-        "login_id", F.lit(0).alias("version"), "last_login", F.lit(None).cast("timestamp").alias("valid_from"),
-        F.col("_first_from").alias("valid_to"))
-    return zero.unionByName(versions.select("login_id", "version", "last_login", "valid_from", "valid_to"))
+    first_change = numbered.groupBy("login_id").agg(F.min("valid_from").alias("_first_from"))
+    before = history.join(first_change, "login_id", "left").withColumn(
+        "valid_to", F.coalesce("valid_to", "_first_from"))
+    columns = ["login_id", "version", "last_login", "valid_from", "valid_to"]
+    return before.select(*columns).unionByName(versions.select(*columns))
+
+
+def last_login_history(spark: SparkSession, base: str) -> DataFrame:
+    """Versions of each user's last-login value as logins arrive (version 0 is the stored value)."""
+    return extend_login_history(first_login_versions(feeds.users(spark, base)), timed_logins(spark, base))

@@ -1,6 +1,6 @@
 """Streaming sources: text lines, JSON-lines files, and keyed-record topics.
 
-A topic is read from Kafka when its connector is installed, or from a
+A topic is a :class:`KafkaTopic`, which needs Spark's Kafka connector, or a
 *record archive*: a folder of Parquet files with the feed columns
 (``record_id, partition_no, msg_offset, msg_key, payload, logged_at``) that
 grows as records are appended.  Both are read with Spark's own streaming
@@ -9,6 +9,8 @@ sources, so offsets and progress live in the query's checkpoint.
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +25,18 @@ ARCHIVE_SCHEMA = T.StructType([
     T.StructField("payload", T.StringType()), T.StructField("logged_at", T.TimestampType()),
 ])
 
+MESSAGE_SCHEMA = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.BinaryType()),
+                               T.StructField("topic", T.StringType()), T.StructField("batch_id", T.LongType())])
+
+
+@dataclass(frozen=True)
+class KafkaTopic:
+    """A topic on the Kafka servers ``servers``; ``options`` go to Spark's Kafka source or sink as they are."""
+
+    servers: str
+    name: str
+    options: dict[str, str] = field(default_factory=dict)
+
 
 def read_lines(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """A stream of ``value`` lines from the text files appearing in ``path``."""
@@ -62,28 +76,40 @@ def check_start(start: str) -> str:
     return start
 
 
-def read_topic(spark: SparkSession, source: str, topic: str | None = None, start: str = "earliest",
-               checkpoint: str | None = None, kafka: bool = False, max_files: int | None = None,
-               options: dict[str, str] | None = None) -> DataFrame:
-    """A stream of keyed records with the feed columns.
+def _read_kafka(spark: SparkSession, topic: KafkaTopic, start: str) -> DataFrame:
+    return (spark.readStream.format("kafka").option("kafka.bootstrap.servers", topic.servers)
+            .option("subscribe", topic.name).option("startingOffsets", start).options(**topic.options).load())
+
+
+def feed_records(messages: DataFrame) -> DataFrame:
+    """Kafka's message columns as the feed columns, with the value read as text."""
+    return messages.select(
+        F.lit(None).cast("bigint").alias("record_id"), F.col("partition").alias("partition_no"),
+        F.col("offset").alias("msg_offset"), F.col("key").cast("string").alias("msg_key"),
+        F.col("value").cast("string").alias("payload"), F.col("timestamp").alias("logged_at"))
+
+
+def read_messages(spark: SparkSession, source: str | KafkaTopic) -> DataFrame:
+    """A stream of (key, value) messages with their values as bytes, as Avro records need."""
+    if isinstance(source, KafkaTopic):
+        messages = _read_kafka(spark, source, "earliest")
+    else:
+        messages = spark.readStream.schema(MESSAGE_SCHEMA).parquet(source)
+    return messages.select(F.col("key").cast("string").alias("key"), "value")
+
+
+def read_topic(spark: SparkSession, source: str | KafkaTopic, start: str = "earliest",
+               checkpoint: str | None = None, max_files: int | None = None) -> DataFrame:
+    """A stream of keyed records with the feed columns, from a Kafka topic or a record-archive folder.
 
-    With ``kafka=True`` ``source`` is the bootstrap endpoint and ``topic`` the
-    topic; the Kafka columns are renamed to the feed columns.  Otherwise
-    ``source`` is a record-archive folder.  ``start="latest"`` skips history:
-    on an archive the start position of every partition (its greatest offset
-    at first start) is saved under ``checkpoint`` and reused on restart.
+    ``start="latest"`` skips history: on an archive the start position of every
+    partition (its greatest offset at first start) is saved under ``checkpoint``
+    and reused on restart.  Kafka's positions are kept by Spark.
     """
     use_utc(spark)
     check_start(start)
-    if kafka:
-        reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", source)
-                  .option("subscribe", topic).option("startingOffsets", start))
-        for k, v in (options or {}).items():
-            reader = reader.option(k, v)
-        raw = reader.load()
-        return raw.select(F.lit(None).cast("bigint").alias("record_id"), F.col("partition").alias("partition_no"),
-                          F.col("offset").alias("msg_offset"), F.col("key").cast("string").alias("msg_key"),
-                          F.col("value").cast("string").alias("payload"), F.col("timestamp").alias("logged_at"))
+    if isinstance(source, KafkaTopic):
+        return feed_records(_read_kafka(spark, source, start))
     reader = spark.readStream.schema(ARCHIVE_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)

@@ -27,8 +27,12 @@ from eventpipe.operators.windows import parse_duration, tumbling_start
 from eventpipe.streaming.sinks import BatchFn, batch_folder, path_exists
 
 
-def exact_window_changelog(path: str, size: str = "15 minutes", delay: str = "30 minutes") -> BatchFn:
-    """A batch function for decoded trades writing changed windows with exact per-record lateness."""
+def exact_window_changelog(path: str, size: str = "15 minutes", delay: str = "30 minutes",
+                           late_path: str | None = None) -> BatchFn:
+    """A batch function for decoded trades writing changed windows with exact per-record lateness.
+
+    ``late_path`` takes the late trades themselves, with their raw payload and the watermark that they met.
+    """
     size_s, delay_s = parse_duration(size), parse_duration(delay)
     marks = f"{path.rstrip('/')}_seen"
 
@@ -47,6 +51,10 @@ def exact_window_changelog(path: str, size: str = "15 minutes", delay: str = "30
             marked = marked.where(F.col("event_time").isNotNull())
             end = tumbling_start(F.col("event_time"), size) + F.make_dt_interval(secs=F.lit(size_s))
             kept = marked.where(~is_late(end, F.col("watermark")))
+            if late_path:
+                late = marked.where(is_late(end, F.col("watermark"))).select(
+                    "record_id", "payload", F.col("event_time").alias("CreatedTime"), "logged_at", "watermark")
+                late.write.mode("overwrite").parquet(batch_folder(late_path, batch_id))
             changed = window_totals(kept, size)
             if batch_id > 0 and path_exists(spark, path):
                 log = spark.read.parquet(path).where(F.col("batch_id") < batch_id)

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from eventpipe.operators.upsert import upsert
+from eventpipe.operators.upsert import latest_per_key, upsert
+from eventpipe.sources.streams import KafkaTopic
 
 BatchFn = Callable[[DataFrame, int], None]
 
@@ -35,6 +36,12 @@ def write_json(df: DataFrame, path: str, checkpoint: str, name: str | None = Non
     return _writer(df, "append", checkpoint, name, trigger).format("json").option("path", path).start()
 
 
+def write_parquet(df: DataFrame, path: str, checkpoint: str, name: str | None = None,
+                  trigger: str | None = None):
+    """Append rows as Parquet files, exactly once through the file sink's commit log."""
+    return _writer(df, "append", checkpoint, name, trigger).format("parquet").option("path", path).start()
+
+
 def write_batches(df: DataFrame, fn: BatchFn, mode: str, checkpoint: str, name: str | None = None,
                   trigger: str | None = None):
     """Hand each micro-batch to ``fn(batch_df, batch_id)``; a batch may be handed over again on replay."""
@@ -74,20 +81,19 @@ def topic_writer(path: str, topic: str) -> BatchFn:
     return write
 
 
-def write_topic(df: DataFrame, target: str, topic: str, mode: str, checkpoint: str, kafka: bool = False,
+def write_topic(df: DataFrame, target: str | KafkaTopic, topic: str, mode: str, checkpoint: str,
                 name: str | None = None, trigger: str | None = None):
-    """Publish ``(key, value)`` rows to ``topic``: on Kafka at ``target``, or into a record archive folder."""
-    if kafka:
+    """Publish ``(key, value)`` rows to a Kafka topic, or as records of ``topic`` into an archive folder.
+
+    Kafka may get rows again when a failed batch is repeated.
+    """
+    if isinstance(target, KafkaTopic):
         return (_writer(df.select("key", "value"), mode, checkpoint, name, trigger).format("kafka")
-                .option("kafka.bootstrap.servers", target).option("topic", topic).start())
+                .option("kafka.bootstrap.servers", target.servers).option("topic", target.name)
+                .options(**target.options).start())
     return write_batches(df, topic_writer(target, topic), mode, checkpoint, name, trigger)
 
 
-def read_archive_topic(spark: SparkSession, path: str) -> DataFrame:
-    """All ``(key, value)`` records written by :func:`write_topic` into an archive."""
-    return spark.read.parquet(path)
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -118,6 +124,13 @@ def read_versioned(spark: SparkSession, table: str) -> DataFrame | None:
     return None if snap is None else spark.read.parquet(snap)
 
 
+def write_snapshot(df: DataFrame, table: str) -> None:
+    """Write ``df`` as the next version of a versioned table."""
+    previous = latest_snapshot(df.sparkSession, table)
+    version = int(previous.rsplit("=", 1)[1]) + 1 if previous else 0
+    df.write.mode("overwrite").parquet(f"{table.rstrip('/')}/version={version}")
+
+
 def upsert_writer(table: str, keys: list[str], order_by: list[str], initial: Callable[[], DataFrame] | None = None,
                   restrict_to_known: bool = False) -> BatchFn:
     """A batch function that upserts each batch into a versioned Parquet table.
@@ -136,12 +149,11 @@ def upsert_writer(table: str, keys: list[str], order_by: list[str], initial: Cal
         previous = latest_snapshot(spark, table)
         current = spark.read.parquet(previous) if previous else (initial() if initial else None)
         if current is None:
-            result = batch
+            result = latest_per_key(batch, keys, order_by)
         else:
             changes = batch.join(current.select(*keys), keys, "left_semi") if restrict_to_known else batch
             result = upsert(current, changes, keys, order_by)
-        version = int(previous.rsplit("=", 1)[1]) + 1 if previous else 0
-        result.write.mode("overwrite").parquet(f"{table.rstrip('/')}/version={version}")
+        write_snapshot(result, table)
     return write
 
 

@@ -75,3 +75,21 @@ def test_loyalty_notifications_shape(spark, data_root):
     for (gk, gc, ga), (wk, wc, wa) in zip(got, want):
         assert gk == wk and gc == wc
         assert (ga is None and wa is None) or abs(ga - wa) <= 1e-9 * max(1.0, abs(wa))
+
+
+def test_json_fields_name_every_path_and_type():
+    from eventpipe.plans.warehouse import json_fields
+    doc = '{"a": [1, 2.0, {"b": null}], "c": {"d": "5", "e": 1e3}, "f": true, "": []}'
+    assert json_fields(doc) == [("", "array"), ("a", "array"), ("a[]", "decimal"), ("a[]", "integer"),
+                                ("a[]", "object"), ("a[].b", "null"), ("c", "object"), ("c.d", "string"),
+                                ("c.e", "decimal"), ("f", "boolean")]
+
+
+def test_loading_the_same_feeds_again_changes_nothing(spark, data_root, tmp_path):
+    from eventpipe.plans.warehouse import load_feeds, load_report
+    base, target = f"{data_root}/sf0.001", str(tmp_path / "warehouse")
+    load_feeds(spark, base, target)
+    first = sorted(map(tuple, load_report(spark, base, target).collect()))
+    load_feeds(spark, base, target)
+    assert sorted(map(tuple, load_report(spark, base, target).collect())) == first
+    assert sum(r[4] for r in first) == spark.read.parquet(f"{target}/quarantine/*").where("reason = 'not_object'").count()
