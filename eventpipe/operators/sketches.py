@@ -2,22 +2,17 @@
 
 Distinct counts use DataSketches HLL sketches (exact in their list mode for
 small sets, a fixed few KB per group otherwise); quantiles use Spark's
-mergeable quantile summaries; heavy hitters use a Misra-Gries summary per
-partition, merged by the standard rule.  All of them combine partial results
+mergeable quantile summaries; heavy hitters use Spark's frequent-items
+sketch.  All of them combine partial results
 before the shuffle, so a hot group costs no more memory than a cold one.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from eventpipe.session import checkpoint_root
 
 
 def approx_distinct(col: Column | str, lg_k: int = 14) -> Column:
@@ -32,60 +27,17 @@ def approx_quantiles(col: Column | str, probabilities: list[float], accuracy: in
     return F.percentile_approx(col, probabilities, accuracy)
 
 
-def _misra_gries(counts: dict, k: int) -> dict:
-    """Keep at most ``k`` counters: subtract the (k+1)-th largest count from all and drop non-positive ones."""
-    if len(counts) <= k:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[k]
-    return {w: c - cut for w, c in counts.items() if c > cut}
-
-
-def heavy_hitters(tokens: DataFrame, column: str, share: float, k: int | None = None) -> DataFrame:
-    """Tokens whose count is at least ``share`` of all tokens, with estimated counts.
+def heavy_hitters(tokens: DataFrame, column: str, share: float) -> DataFrame:
+    """Non-null values whose count is at least ``share`` of all rows, with estimated counts.
 
-    One pass: each partition folds its Arrow batches into a Misra-Gries summary
-    of at most ``k`` counters (an undercount by at most n_part / (k + 1)), and
-    the per-partition summaries are summed and pruned once more.  With ``k``
-    counters every estimate is within N / (k + 1) of the exact count, so
-    tokens are kept when their estimate reaches ``share`` minus that bound.
-    The default ``k`` keeps the bound at a fifth of ``share``: every token at
-    ``share`` is found, none below 0.8 ``share`` is reported, and estimates
-    are within 0.2 ``share`` of all tokens.
+    One pass with a frequent-items sketch of fixed size, merged from one sketch for each partition.  Its estimates
+    are within a tenth of ``share`` of all rows, so every value at ``share`` is found, and none below 0.8 ``share``
+    is reported.
     """
-    if k is None:
-        k = math.ceil(5 / share) + 1
-    out_schema = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType()),
-                               T.StructField("total", T.LongType())])
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary: dict = {}
-        total = 0
-        for batch in batches:
-            values = batch[column]
-            total += len(values)
-            for word, count in values.value_counts(dropna=False).items():
-                summary[word] = summary.get(word, 0) + int(count)
-            summary = _misra_gries(summary, k)
-        rows = pd.DataFrame({"word": list(summary.keys()), "count": list(summary.values()),
-                             "total": [0] * len(summary)})
-        yield pd.concat([rows, pd.DataFrame({"word": [None], "count": [0], "total": [total]})])
-
-    partial = tokens.select(column).mapInPandas(summarise, out_schema)
-    merged = partial.groupBy("word").agg(F.sum("count").alias("count"), F.sum("total").alias("total"))
-    # The merged counters feed three branches below; writing them once to the
-    # shared checkpoint folder keeps the Python pass over the tokens to one.
-    checkpoint_root(tokens.sparkSession)
-    merged = merged.checkpoint(eager=True)
-    # At most k rows per input partition survive the map side; the global
-    # prune needs the (k+1)-th largest merged count and the token total, both
-    # single-row aggregates that are broadcast as scalars.
-    counters = merged.where(F.col("word").isNotNull())
-    totals = merged.where(F.col("word").isNull()).agg(F.sum("total").alias("n"))
-    cut = counters.orderBy(F.col("count").desc()).limit(k + 1).agg(
-        F.when(F.count("*") > k, F.min("count")).otherwise(F.lit(0)).alias("cut"))
-    scalars = totals.withColumn("_one", F.lit(1)).join(cut.withColumn("_one", F.lit(1)), "_one")
-    pruned = counters.withColumn("_one", F.lit(1)).join(F.broadcast(scalars), "_one").select(
-        "word", (F.col("count") - F.col("cut")).alias("count_estimate"), "n")
-    bound = F.col("n") / F.lit(k + 1)
-    return pruned.where(F.col("count_estimate") >= F.col("n") * F.lit(share) - bound).select(
+    most = math.ceil(1 / (0.8 * share))
+    tracked = math.ceil(35 / share)
+    found = tokens.select(F.col(column).alias("word")).agg(
+        F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(word, {most}, {tracked})").alias("top"))
+    return found.select("n", F.inline("top").alias("word", "count_estimate")).where(
+        F.col("word").isNotNull() & (F.col("count_estimate") >= F.col("n") * F.lit(0.9 * share))).select(
         "word", F.col("count_estimate").cast("bigint").alias("count_estimate"))

@@ -13,7 +13,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, Imputer, OneHotEncoder, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -174,8 +174,8 @@ def click_through_model(spark: SparkSession, base: str) -> DataFrame:
                           _split("impression_record").alias("split"))
     data = _materialised(data)
     pipe = Pipeline(stages=[
-        StringIndexer(inputCol="campaigner", outputCol="c_idx", handleInvalid="keep"),
-        OneHotEncoder(inputCols=["c_idx", "hod", "dow"], outputCols=["c_vec", "h_vec", "d_vec"], handleInvalid="keep"),
+        FeatureHasher(inputCols=["campaigner"], outputCol="c_vec", numFeatures=1 << 14),
+        OneHotEncoder(inputCols=["hod", "dow"], outputCols=["h_vec", "d_vec"], handleInvalid="keep"),
         VectorAssembler(inputCols=["c_vec", "h_vec", "d_vec"], outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)])
     model = pipe.fit(data.where(F.col("split") == "train"))

@@ -63,7 +63,10 @@ def sensor_peaks(spark: SparkSession, base: str) -> DataFrame:
 
 def sensor_peaks_batch_parity(spark: SparkSession, base: str) -> DataFrame:
     """Sliding-window peaks with every timed record counted: what a stream gives when nothing is late."""
-    return _peaks(assign_windows(feeds.sensors(spark, base), "event_time", SIZE, SLIDE))
+    # The peak of each slide first, so that fewer rows are copied to the windows.
+    slots = feeds.sensors(spark, base).where(F.col("event_time").isNotNull()).groupBy(
+        "msg_key", tumbling_start(F.col("event_time"), SLIDE).alias("slot")).agg(F.max("Reading").alias("Reading"))
+    return _peaks(assign_windows(slots, "slot", SIZE, SLIDE))
 
 
 def late_sensor_rows(spark: SparkSession, base: str) -> DataFrame:
