@@ -49,13 +49,6 @@ def arrival_watermark(df: DataFrame, event_time: str, arrival: str = "logged_at"
                   .drop("_arr_us", "_chunk", "_in_chunk", "_pchunk", "_before"))
 
 
-def window_end(event_time: Column, size_seconds: int) -> Column:
-    """End of the epoch-aligned tumbling window of ``size_seconds`` holding ``event_time``."""
-    us = F.unix_micros(event_time)
-    size = size_seconds * MICROS
-    return F.timestamp_micros(us - F.pmod(us, F.lit(size)) + F.lit(size))
-
-
 def is_late(window_end_col: Column, watermark: Column) -> Column:
     """A row counts for a window unless the window ends at or before the watermark."""
     return F.coalesce(window_end_col <= watermark, F.lit(False))

@@ -218,7 +218,7 @@ def invoice_late_arrivals(spark: SparkSession, base: str) -> DataFrame:
                                          F.max("lag").alias("max_lag_s"))
 
 
-# ---- the reference pipelines: flattening, notifications, Avro items and rewards ----
+# ---- pipelines: flattening, notifications, Avro items and rewards ----
 
 def invoice_flatten_topic(spark: SparkSession, base: str) -> DataFrame:
     """Every invoice record of the topic, decoded with the fixed schema, as flat line items."""
@@ -227,21 +227,16 @@ def invoice_flatten_topic(spark: SparkSession, base: str) -> DataFrame:
 
 def flatten_invoice_lines(lines: DataFrame, value: str = "value",
                           schema: T.StructType | None = None) -> DataFrame:
-    """Flat line items from JSON-lines text (batch or stream); ItemQty is bigint as in file inference."""
+    """Flat line items from JSON-lines text (batch or stream); ItemQty is bigint as in file inference.
+
+    Lines are decoded one by one, so a bracketed array or a broken line gives
+    no row instead of being expanded or guessed at.
+    """
     schema = schema or schemas.invoice(T.LongType())
     docs = lines.select(F.inline(F.array(decode_json(F.col(value), schema))))
     return flat_items(docs)
 
 
-def flatten_invoice_files(spark: SparkSession, folder: str, schema: T.StructType | None = None) -> DataFrame:
-    """Flat line items of every line of a folder of invoice JSON-lines files (batch form).
-
-    Lines are read as text and decoded one by one, so a bracketed array or a
-    broken line gives no row instead of being expanded or guessed at.
-    """
-    return flatten_invoice_lines(spark.read.text(folder), schema=schema)
-
-
 def loyalty_notifications(invoices: DataFrame, rate: float = LOYALTY_RATE) -> DataFrame:
     """One (key, value) notification per invoice record: card, total and points earned."""
     points = (F.col("TotalAmount") * F.lit(rate)).alias("EarnedLoyaltyPoints")

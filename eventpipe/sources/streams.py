@@ -56,20 +56,6 @@ def infer_json_schema(spark: SparkSession, sample_path: str) -> T.StructType:
     return spark.read.json(sample_path).schema
 
 
-def read_json(spark: SparkSession, path: str, schema: T.StructType | None = None, max_files: int = 1,
-              sample_path: str | None = None, glob: str | None = None) -> DataFrame:
-    """A stream of documents from JSON-lines files in ``path``, at most ``max_files`` new files per batch.
-
-    Without ``schema`` it is inferred from ``sample_path`` (by default ``path``
-    itself) when the stream is defined.
-    """
-    schema = schema or infer_json_schema(spark, sample_path or path)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.json(path)
-
-
 def check_start(start: str) -> str:
     if start not in START_POSITIONS:
         raise ValueError(f"start position must be one of {START_POSITIONS}, got {start!r}")

@@ -7,6 +7,8 @@ The six feed tables are archives of message-topic records: ``record_id``,
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 
 from eventpipe.session import use_utc
@@ -30,3 +32,21 @@ def read_feed(spark: SparkSession, base: str, name: str) -> DataFrame:
     if name not in FEEDS:
         raise ValueError(f"unknown feed {name!r}; expected one of {FEEDS}")
     return read_table(spark, base, name)
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table in a store that Spark reaches through a connector, such as Cassandra, and that replaces rows by key.
+
+    ``format`` and ``options`` are those of the connector.
+    """
+
+    format: str
+    options: dict[str, str] = field(default_factory=dict)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.format(self.format).options(**self.options).load()
+
+    def put(self, rows: DataFrame) -> None:
+        """Write rows; the store replaces those that it has with the same key."""
+        rows.write.format(self.format).options(**self.options).mode("append").save()

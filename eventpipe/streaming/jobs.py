@@ -19,6 +19,7 @@ from eventpipe.operators.windows import labelled_sums
 from eventpipe.plans import clicks, feeds, invoices, logins, text
 from eventpipe.plans.trades import SIDES
 from eventpipe.sources.streams import KafkaTopic, read_lines, read_messages, read_topic
+from eventpipe.sources.tables import KeyedTable
 from eventpipe.streaming import sinks
 #: Where a topic job reads or writes: a record-archive folder or a Kafka topic.
 Topic = str | KafkaTopic
@@ -127,6 +128,21 @@ def last_login_stream(spark: SparkSession, archive: Topic, users_table: str, ini
     return sinks.write_batches(feed, per_batch, "append", checkpoint, "last_login", trigger)
 
 
+def last_login_store_stream(spark: SparkSession, archive: Topic, users: KeyedTable, checkpoint: str,
+                            trigger: str | None = None):
+    """Write each known user's newer login times back into a keyed store; only changed rows are written."""
+    feed = _decoded(read_topic(spark, archive), schemas.LOGIN, time_field="created_time")
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        stored = users.read(batch.sparkSession)
+        newest = batch.groupBy("login_id").agg(F.max("event_time").alias("_new"))
+        newer = F.col("last_login").isNull() | (F.col("_new") > F.col("last_login"))
+        changed = stored.join(newest.where(F.col("_new").isNotNull()), "login_id").where(newer)
+        users.put(changed.withColumn("last_login", F.col("_new")).select(*stored.columns))
+
+    return sinks.write_batches(feed, per_batch, "append", checkpoint, "last_login", trigger)
+
+
 def click_attribution_stream(spark: SparkSession, impression_archive: Topic, click_archive: Topic, out_dir: str,
                              checkpoint: str, within: str = "15 minutes", delay: str = "30 minutes",
                              trigger: str | None = None):

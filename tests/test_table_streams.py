@@ -12,7 +12,8 @@ from test_streaming import T0, _append, _trade
 from eventpipe.functions import schemas
 from eventpipe.operators.watermark import arrival_watermark
 from eventpipe.operators.windows import assign_windows, closing_times, drop_late
-from eventpipe.sources.streams import feed_records, read_topic
+from eventpipe.sources.streams import feed_records, infer_json_schema, read_topic
+from eventpipe.sources.tables import KeyedTable
 from eventpipe.streaming import jobs, sinks, tables
 from eventpipe.streaming.exact import exact_window_changelog
 from eventpipe.streaming.runner import await_done
@@ -177,3 +178,28 @@ def test_window_closing_agrees_with_the_arrival_watermark(spark):
     want = marked.where(F.col("watermark").isNull() | (F.col("window_end") > F.col("watermark")))
     pick = lambda d: sorted((r.id, r.window_end) for r in d.collect())
     assert pick(kept) == pick(want) and len(pick(kept)) < pairs.count()
+
+
+def test_keyed_store_gets_only_newer_logins(spark, paths):
+    # A Parquet folder stands in for the store; it appends where a real one would replace rows.
+    archive, store, ckpt = paths("log", "store", "ckpt")
+    users = KeyedTable("parquet", {"path": store})
+    users.put(spark.createDataFrame([("u1", "Ann", at(5)), ("u2", "Bo", None), ("u3", "Cy", at(50))],
+                                    "login_id string, user_name string, last_login timestamp"))
+    logins = [(uid, minute) for uid, minute in [("u1", 9), ("u1", 7), ("u2", 1), ("u3", 2), ("x", 3)]]
+    _append(spark, archive, [(json.dumps({"login_id": u, "created_time": text(m)}), at(m)) for u, m in logins], 0)
+    await_done(jobs.last_login_store_stream(spark, archive, users, ckpt, "available_now"))
+    got = sorted((r.login_id, r.user_name, r.last_login) for r in users.read(spark).where("last_login is not null").collect())
+    assert got == [("u1", "Ann", at(5)), ("u1", "Ann", at(9)), ("u2", "Bo", at(1)), ("u3", "Cy", at(50))]
+
+
+def test_inferred_schema_drives_the_files_stream(spark, paths):
+    sample, src, out, ckpt = paths("sample", "in", "out", "ckpt")
+    for folder in (sample, src):
+        os.makedirs(folder)
+        with open(os.path.join(folder, "f.json"), "w") as f:
+            f.write(invoice("1", 0, PosID="P", CustomerType="PRIME", PaymentMethod="CARD", DeliveryType="TAKEAWAY",
+                            DeliveryAddress={"City": "Q", "State": "R", "PinCode": "1"})[0] + "\n")
+    schema = infer_json_schema(spark, sample)
+    await_done(jobs.invoice_files_stream(spark, src, out, ckpt, schema=schema, trigger="available_now"))
+    assert [(r.City, r.ItemCode) for r in spark.read.json(out).collect()] == [("Q", "a")]
