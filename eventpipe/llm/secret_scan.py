@@ -1,7 +1,7 @@
 """Secrets in texts: known forms, and strings near sensitive words that don't compress.
 
 Known forms are assignments to names like ``password``, access key ids and long runs of hexadecimal digits.  Beyond them,
-each long string that follows a sensitive word is measured: how many bytes does it add when the text around it
+each long string that begins soon after a sensitive word is measured: how many bytes does it add when the text around it
 is compressed by zstandard, primed with common identifiers?  Names and prose repeat what the dictionary or the
 text holds and add few bytes.  Random credentials add almost their full information.
 """
@@ -25,9 +25,18 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
                     re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
-#: A sensitive word, and the next string of 16 or more signs on the same line within 40 characters.
-SENSITIVE = re.compile(r"""(?:passw|passphrase|pwd|secret|token|credential|private|signature|api.?key|auth)[^\n]{0,40}?"""
-                       r"""(?<![!-~])["'(<]?([!-&*-;=?-~]{16,})""", re.ASCII | re.IGNORECASE)
+#: Words near which every long string is measured, and within how many characters of the same line the string begins.
+SENSITIVE = re.compile(r"passw|passphrase|pwd|secret|token|credential|private|signature|api.?key|auth", re.ASCII | re.IGNORECASE)
+REACH = 40
+#: Where a string can begin: after white space, a quote, a bracket, or the sign of an assignment.
+BEGIN = re.compile(r"""(?:(?<![!-~])|(?<=["'])(?![,}\]])|(?<=[=:(<]))(?=[!#-&*-9;?-~])""")
+#: A name with the sign that assigns a value to it, as in settings, JSON and the query of a URL.
+NAME = re.compile(r"""(?:[{\[,;?&]*["']?[A-Za-z_.-]{3,}+["']?(?:=|:(?!//))["']?)++""")
+#: A string of 16 or more signs: up to its closing quote, or else to white space, the next field or the host of a URL.
+STRING = re.compile(r"""(?<=")[!#-~]{16,}+(?=")|(?<=')[!-&(-~]{16,}+(?=')"""
+                    r"""|(?:(?!&[A-Za-z_.-]{2,}+=|@(?:localhost|[a-z0-9-]++(?:\.[a-z0-9-]++)+)[:/]|"(?:[],;)}>]|(?![!-~])))"""
+                    r"""[!-&*-;=?-~]){16,}+""")
+PART = re.compile(r"""[^=:&?"',;@]{16,}""")
 #: Identifiers and values that often stand in code and settings; they prime the compressor.
 IDENTIFIERS = """access_token refresh_token client_secret client_id secret_key private_key public_key api_key api_token
 auth_token authorization authentication bearer basic password passphrase username user_name email address localhost
@@ -55,11 +64,29 @@ def novelty(text: str, start: int, end: int, identifiers: str = IDENTIFIERS) ->
     return max(0, len(press(around + text[start:end].encode())) - len(press(around)))
 
 
+def strings_near_words(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of the first long string that begins within reach of a sensitive word; none overlap."""
+    at = 0
+    for word in SENSITIVE.finditer(text):
+        line_end = text.find("\n", word.end(), word.end() + REACH + 2)
+        last = word.end() + REACH + 2 if line_end < 0 else line_end
+        for begin in BEGIN.finditer(text, max(at, word.end()), last):
+            if begin.start() < at:
+                continue
+            if name := NAME.match(text, begin.start()):
+                at = name.end()
+            if string := STRING.match(text, max(at, begin.start())):
+                at = string.end()
+                yield string.span()
+                break
+
+
 def secrets_in(text: str | None, identifiers: str = IDENTIFIERS) -> list[tuple[str, int, int, int]]:
     """Kind, start, end (exclusive) and novelty of each secret of a whole text, by start and then kind; null has none.
 
-    Positions count code points.  A string found by its novelty is left out where a known form covers part of it.  It
-    must hold letters and digits and add at least 3.4 bits per character.
+    Positions count code points.  A string found by its novelty is left out where a known form covers
+    part of it.  It must hold letters and digits and add at least 3.4 bits per character; of a string that
+    adds less, the parts between signs such as ``=`` and ``&`` are measured.
     """
     if not text:
         return []
@@ -67,13 +94,25 @@ def secrets_in(text: str | None, identifiers: str = IDENTIFIERS) -> list[tuple[s
     found += [(1, *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= 18]
     found += [(2, *m.span()) for m in HEX.finditer(text)]
     spans = [(start, kind, end, novelty(text, start, end, identifiers)) for kind, start, end in found]
-    for m in SENSITIVE.finditer(text):
-        start, end = m.span(1)
-        if any(a < end and start < b for _, a, b in found) or not (re.search("[0-9]", m[1]) and re.search("[A-Za-z]", m[1])):
-            continue
+
+    def covered(start: int, end: int) -> bool:
+        return any(a < end and start < b for _, a, b in found)
+
+    def measure(start: int, end: int) -> bool:
+        own = text[start:end]
+        if not (re.search("[0-9]", own) and re.search("[A-Za-z]", own)):
+            return False
         added = novelty(text, start, end, identifiers)
         if added * 8 >= 3.4 * (end - start):
             spans.append((start, 3, end, added))
+            return True
+        return False
+
+    for start, end in strings_near_words(text):
+        if not covered(start, end) and not measure(start, end):
+            for part in PART.finditer(text, start, end):
+                if part.span() != (start, end) and not covered(*part.span()):
+                    measure(*part.span())
     return [(KINDS[kind], start, end, added) for start, kind, end, added in sorted(spans)]
 
 
