@@ -9,6 +9,7 @@ text holds and add few bytes.  Random credentials add almost their full informat
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import cache
 
@@ -65,7 +66,7 @@ def novelty(text: str, start: int, end: int, identifiers: str = IDENTIFIERS) ->
 
 
 def strings_near_words(text: str) -> Iterator[tuple[int, int]]:
-    """Start and end of the first long string that begins within reach of a sensitive word; none overlap."""
+    """Start and end of each long string that begins within reach of a sensitive word; none overlap."""
     at = 0
     for word in SENSITIVE.finditer(text):
         line_end = text.find("\n", word.end(), word.end() + REACH + 2)
@@ -78,14 +79,25 @@ def strings_near_words(text: str) -> Iterator[tuple[int, int]]:
             if string := STRING.match(text, max(at, begin.start())):
                 at = string.end()
                 yield string.span()
-                break
+
+
+def _joined(spans: list[tuple[int, int]]) -> tuple[list[int], list[int]]:
+    """Starts and ends of the stretches that the spans cover together."""
+    starts, ends = [], []
+    for start, end in sorted(spans):
+        if ends and start <= ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+    return starts, ends
 
 
 def secrets_in(text: str | None, identifiers: str = IDENTIFIERS) -> list[tuple[str, int, int, int]]:
     """Kind, start, end (exclusive) and novelty of each secret of a whole text, by start and then kind; null has none.
 
-    Positions count code points.  A string found by its novelty is left out where a known form covers
-    part of it.  It must hold letters and digits and add at least 3.4 bits per character; of a string that
+    Positions count code points.  A string found by its novelty is left out where known forms cover all of it but
+    closing punctuation.  It must hold letters and digits and add at least 3.4 bits per character; of a string that
     adds less, the parts between signs such as ``=`` and ``&`` are measured.
     """
     if not text:
@@ -95,8 +107,11 @@ def secrets_in(text: str | None, identifiers: str = IDENTIFIERS) -> list[tuple[s
     found += [(2, *m.span()) for m in HEX.finditer(text)]
     spans = [(start, kind, end, novelty(text, start, end, identifiers)) for kind, start, end in found]
 
+    starts, ends = _joined([(start, end) for _, start, end in found])
+
     def covered(start: int, end: int) -> bool:
-        return any(a < end and start < b for _, a, b in found)
+        known = bisect_right(starts, start) - 1
+        return known >= 0 and start + len(text[start:end].rstrip(".,;:\"")) <= ends[known]
 
     def measure(start: int, end: int) -> bool:
         own = text[start:end]
