@@ -248,12 +248,12 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         for batch in batches:
             found = [places_in(_tuples(a), _tuples(b)) for a, b in zip(
                 batch["shape"].to_pylist(), batch["pivot"].to_pylist(), strict=True)]
-            yield pa.RecordBatch.from_arrays([batch["host"], batch["shape"], pa.array(found, pa.list_(pa.int32()))],
-                                             names=["host", "shape", "in_pivot"])
+            yield pa.RecordBatch.from_arrays([batch["host"], batch["shape"], batch["pages"], pa.array(found, pa.list_(pa.int32()))],
+                                             names=["host", "shape", "pages", "in_pivot"])
 
     aligned_path = f"{path}-aligned"
-    shapes.join(pivots, "host").select("host", "shape", "pivot").mapInArrow(
-        align, "host string, shape string, in_pivot array<int>").write.parquet(aligned_path)
+    shapes.join(pivots, "host").select("host", "shape", "pages", "pivot").mapInArrow(
+        align, "host string, shape string, pages long, in_pivot array<int>").write.parquet(aligned_path)
     aligned = parsed.join(spark.read.parquet(aligned_path), ["host", "shape"])
     # One entry for each block: its place in the pivot, its text, and a key of both.
     block = F.transform(F.arrays_zip("places", "texts"), lambda b: F.struct(
@@ -261,17 +261,16 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         F.xxhash64(F.get("in_pivot", b.places), b.texts).alias("key")))
     measured = F.array_distinct(F.transform(block, lambda b: F.struct(
         b.place.alias("place"), b.key.alias("key"), F.length(b.text).alias("size"))))
-    by_text = aligned.select("host", F.explode(measured).alias("b")).groupBy("host", "b.place", "b.key").agg(
-        F.count("*").alias("n"), F.sum("b.size").alias("size"))
-    # Only the most common text of a place can be on nearly all pages.
-    top = by_text.groupBy("host", "place").agg(F.sum("size").alias("size"), F.max(F.struct("n", "size", "key")).alias("top"))
-    constant = (F.col("pages") >= LEAST_PAGES) & (F.col("top.n") >= CONSTANT * F.col("pages"))
-    by_place = top.join(pivots.select("host", "pages"), "host").select(
-        "host", "place", (F.col("size") - F.when(constant, F.col("top.size")).otherwise(0)).alias("varying"),
-        F.when(constant, F.col("top.key")).alias("constant"))
+    by_text = aligned.select("host", "pages", F.explode(measured).alias("b")).groupBy("host", "b.place", "b.key").agg(
+        F.count("*").alias("n"), F.sum("b.size").alias("size"), F.max("pages").alias("pages"))
+    # Equal neighbours share a place, so several texts of one place can be on nearly all pages.
+    constant = (F.col("pages") >= LEAST_PAGES) & (F.col("n") >= CONSTANT * F.col("pages"))
+    by_place = by_text.groupBy("host", "place").agg(
+        F.sum(F.when(constant, 0).otherwise(F.col("size"))).alias("varying"),
+        F.collect_list(F.when(constant, F.col("key"))).alias("constants"))
     wrappers = by_place.groupBy("host").agg(
         F.collect_list("place").alias("places"), F.collect_list("varying").alias("varying"),
-        F.collect_list("constant").alias("constants")).join(pivots, "host")
+        F.flatten(F.collect_list("constants")).alias("constants")).join(pivots, "host")
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
