@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
@@ -41,6 +42,7 @@ MARKED = frozenset("""ad ads advert adverts advertisement advertising sponsored
 #: An element that begins while one of these is open ends it.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}}
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Text nested deeper belongs to the element at this depth.
 MOST_DEPTH = 60
 #: A text is template if it stands at one place on this share of a host's pages, of which there are at least as many as this.
 CONSTANT, LEAST_PAGES = 0.95, 10
@@ -59,15 +61,21 @@ def parse(html: str) -> tuple[Node, list[tuple[Node, str]]]:
     """The tree of block elements of a page, and its shown text blocks in page order with the elements that hold them."""
     root = Node("html", "html", False)
     stack, hidden, blocks, text = [root], [], [], []
+    opened: Counter[str] = Counter()
     at, marks = 0, MARKUP.finditer(html)
 
     def end_block() -> None:
         if text:
             joined = " ".join(unescape("".join(text)).split())
             if joined and not stack[-1].skipped:
-                blocks.append((stack[-1], joined))
+                blocks.append((stack[min(len(stack), MOST_DEPTH) - 1], joined))
             text.clear()
 
+    def leave() -> str:
+        tag = stack.pop().tag
+        opened[tag] -= 1
+        return tag
+
     for mark in marks:
         if mark.start() < at:
             continue
@@ -94,24 +102,23 @@ def parse(html: str) -> tuple[Node, list[tuple[Node, str]]]:
         elif tag in BLOCKS or tag in SURROUNDINGS:
             end_block()
             if closing:
-                for k in range(len(stack) - 1, 0, -1):
-                    if stack[k].tag == tag:
-                        del stack[k:]
-                        break
+                while opened[tag] and leave() != tag:
+                    pass
             elif tag not in VOID:
                 if stack[-1].tag == "p" or stack[-1].tag in HEADINGS and tag in HEADINGS:
-                    stack.pop()
+                    leave()
                 ends = ENDS.get(tag, ())
                 if stack[-1].tag in ends:
-                    stack.pop()
+                    leave()
                 names = " ".join(v.strip("\"'").lower() for _, v in ATTRIBUTES.findall(mark[3]))
-                inside = any(n.tag in ("article", "main") for n in stack)
+                inside = opened["article"] or opened["main"]
                 skipped = (stack[-1].skipped or tag in SURROUNDINGS or tag == "header" and not inside
                            or not MARKED.isdisjoint(re.split(r"[^a-z]+", names)) and tag not in ("article", "main"))
                 node = Node(tag, f"{tag}.{re.sub('[0-9]+', '', names)}" if names else tag, skipped)
                 if len(stack) < MOST_DEPTH:
                     stack[-1].children.append(node)
-                    stack.append(node)
+                stack.append(node)
+                opened[tag] += 1
     if not hidden and at < len(html):
         text.append(html[at:])
     end_block()
