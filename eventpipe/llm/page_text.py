@@ -2,7 +2,7 @@
 
 Every page is parsed once into its text blocks and a skeleton: the tree of its block elements, in which equal neighbours are
 merged.  The most common skeleton of a host is its pivot.  Simple tree matching aligns the host's other skeletons with it, so
-that blocks at the same place of different pages can be compared.  Text that stays the same on nearly all pages is
+that blocks at the same place of different pages can be compared.  Text that stays the same on nearly all distinct pages is
 template; the element that holds the text that varies is the content.  Pages are never gathered by host: what is
 learned are counts per host, place and text, so a host may hold any share of all pages.
 """
@@ -44,7 +44,7 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}}
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Text nested deeper belongs to the element at this depth.
 MOST_DEPTH = 60
-#: A text is template if it stands at one place on this share of a host's pages, of which there are at least as many as this.
+#: A text is template if it stands at one place on this share of a host's distinct pages, of which there are at least as many as this.
 CONSTANT, LEAST_PAGES = 0.95, 10
 
 
@@ -245,11 +245,14 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     row; other columns are ignored.
     """
     spark, path = pages.sparkSession, scratch_path(pages.sparkSession, "pages")
-    _parsed(pages).write.parquet(path)
+    _parsed(pages).withColumn("content", F.xxhash64("texts")).write.parquet(path)
     parsed = spark.read.parquet(path)
 
     shapes = parsed.groupBy("host", "shape").agg(F.count("*").alias("n"))
-    pivots = shapes.groupBy("host").agg(F.max_by("shape", F.struct("n", "shape")).alias("pivot"), F.sum("n").alias("pages"))
+    # Copies of a page tell nothing about what its host repeats, so pages with the same blocks count once.
+    distinct = parsed.where(F.size("texts") > 0).select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("pages"))
+    pivots = shapes.groupBy("host").agg(F.max_by("shape", F.struct("n", "shape")).alias("pivot")).join(
+        distinct, "host", "left").fillna(0, "pages")
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -268,7 +271,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         F.xxhash64(F.get("in_pivot", b.places), b.texts).alias("key")))
     measured = F.array_distinct(F.transform(block, lambda b: F.struct(
         b.place.alias("place"), b.key.alias("key"), F.length(b.text).alias("size"))))
-    by_text = aligned.select("host", "pages", F.explode(measured).alias("b")).groupBy("host", "b.place", "b.key").agg(
+    once = aligned.where(F.size("texts") > 0).groupBy("host", "content").agg(
+        F.min(measured).alias("measured"), F.max("pages").alias("pages"))
+    by_text = once.select("host", "pages", F.explode("measured").alias("b")).groupBy("host", "b.place", "b.key").agg(
         F.count("*").alias("n"), F.sum("b.size").alias("size"), F.max("pages").alias("pages"))
     # Equal neighbours share a place, so several texts of one place can be on nearly all pages.
     constant = (F.col("pages") >= LEAST_PAGES) & (F.col("n") >= CONSTANT * F.col("pages"))
