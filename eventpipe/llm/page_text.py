@@ -44,8 +44,12 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}}
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Text nested deeper belongs to the element at this depth.
 MOST_DEPTH = 60
-#: A text is template if it stands at one place on this share of a host's distinct pages, of which there are at least as many as this.
-CONSTANT, LEAST_PAGES = 0.95, 10
+#: A text is template if it stands at one place on this share of a host's distinct pages, of which there are at least
+#: as many as this: two pages that share a text can as well be two versions of one article.
+CONSTANT, LEAST_PAGES = 0.95, 3
+#: On hosts with fewer distinct pages than this, pages that share more than this part of their text are taken as versions of
+#: one article, and keep it.
+MANY_PAGES, VERSIONS = 10, 0.8
 
 
 class Node:
@@ -278,11 +282,15 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     # Equal neighbours share a place, so several texts of one place can be on nearly all pages.
     constant = (F.col("pages") >= LEAST_PAGES) & (F.col("n") >= CONSTANT * F.col("pages"))
     by_place = by_text.groupBy("host", "place").agg(
-        F.sum(F.when(constant, 0).otherwise(F.col("size"))).alias("varying"),
+        F.sum("size").alias("size"), F.sum(F.when(constant, F.col("size")).otherwise(0)).alias("fixed"),
         F.collect_list(F.when(constant, F.col("key"))).alias("constants"))
+    versions = (F.col("pages") < MANY_PAGES) & (F.col("fixed") > VERSIONS * F.col("size"))
     wrappers = by_place.groupBy("host").agg(
-        F.collect_list("place").alias("places"), F.collect_list("varying").alias("varying"),
-        F.flatten(F.collect_list("constants")).alias("constants")).join(pivots, "host")
+        F.sum("size").alias("size"), F.sum("fixed").alias("fixed"), F.collect_list("place").alias("places"),
+        F.collect_list("size").alias("all"), F.collect_list(F.col("size") - F.col("fixed")).alias("varying"),
+        F.flatten(F.collect_list("constants")).alias("constants")).join(pivots, "host").select(
+        "host", "pivot", "places", F.when(versions, F.col("all")).otherwise(F.col("varying")).alias("varying"),
+        F.when(versions, F.array().cast("array<long>")).otherwise(F.col("constants")).alias("constants"))
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -293,8 +301,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
                                               batch["constants"]], names=["host", "first", "last", "constants"])
 
     wrapper_path = f"{path}-wrappers"
-    wrappers.select("host", "pivot", "places", "varying", "constants").mapInArrow(
-        choose, "host string, first int, last int, constants array<long>").write.parquet(wrapper_path)
+    wrappers.mapInArrow(choose, "host string, first int, last int, constants array<long>").write.parquet(wrapper_path)
     inside = F.filter("blocks", lambda b: b.place.between(F.col("first"), F.col("last"))
                       & ~F.array_contains("constants", b.key))
     # A page that doesn't hold its host's content element gives all of its blocks.
