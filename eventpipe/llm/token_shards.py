@@ -35,7 +35,7 @@ def compress(ids: np.ndarray, last: np.ndarray, least: int = 64) -> tuple[np.nda
 
     ``last`` marks the final id of each document; no pair spans two documents.  A pair is frequent if it occurs at
     least ``least`` times.  Each pass replaces all frequent pairs; where two overlap, the more frequent one wins.
-    The passes end when one would save less than half a percent.
+    The passes end when no pair is frequent or all symbols are in use.
     Returns the distinct ids, the rules as pairs of symbols, the ids in each rule, the symbols, and the mark
     for each symbol.  Symbols below the number of distinct ids stand for those, the others for rules in order.
     """
@@ -72,10 +72,10 @@ def compress(ids: np.ndarray, last: np.ndarray, least: int = 64) -> tuple[np.nda
         touching = np.diff(at) == 1
         before = np.r_[keys.size, np.where(touching, own[:-1], keys.size)]
         after = np.r_[np.where(touching, own[1:], keys.size), keys.size]
-        keep = (own < before) & (own <= after)
+        # Of a run of one pair, such as the same id many times, every second place is replaced.
+        begins = np.maximum.accumulate(np.where(own != before, np.arange(own.size), 0))
+        keep = (own <= before) & (own <= after) & ((np.arange(own.size) - begins) % 2 == 0)
         at, own = at[keep], own[keep]
-        if at.size < max(least, symbols.size // 200):
-            break
         numbers = np.zeros(chosen.size, dtype=np.uint16)
         for r in np.unique(own).tolist():
             key = int(keys[chosen[r]])
