@@ -15,7 +15,7 @@ from eventpipe.plans.feeds import OBJECT_FLAG, decoded
 from eventpipe.plans.invoices import millis_to_timestamp
 from eventpipe.session import scratch_path
 from eventpipe.sources.tables import FEED_COLUMNS, FEEDS, read_feed
-from eventpipe.streaming.sinks import path_exists
+from eventpipe.streaming.files import path_exists
 
 SCHEMAS = {"sensor_feed": schemas.SENSOR, "trade_feed": schemas.TRADE, "invoice_feed": schemas.INVOICE,
            "login_feed": schemas.LOGIN, "impression_feed": schemas.IMPRESSION, "click_feed": schemas.CLICK}

@@ -26,7 +26,8 @@ ARCHIVE_SCHEMA = T.StructType([
 ])
 
 MESSAGE_SCHEMA = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.BinaryType()),
-                               T.StructField("topic", T.StringType()), T.StructField("batch_id", T.LongType())])
+                               T.StructField("topic", T.StringType()), T.StructField("writer", T.StringType()),
+                               T.StructField("batch_id", T.LongType())])
 
 
 @dataclass(frozen=True)

@@ -3,17 +3,12 @@
 Spark's watermark advances once per micro-batch, so which late rows it drops
 depends on batch boundaries.  This sink applies the per-record rule instead:
 a record meets the greatest event time of everything that arrived before it
-(earlier batches and earlier rows of its own batch), minus the delay.  The
-changelog it writes is also its state: each batch adds its kept rows to the
-current totals of the windows it touches, read back from earlier batches,
-and writes the new totals as ``batch_id=N``.  A replayed batch reads only
-batches before it, so it rewrites the same rows.
+(earlier batches and earlier rows of its own batch), minus the delay.
 
-Every row a batch keeps has a watermark of at least the earlier batches'
-greatest event time minus the delay, so only windows ending after that can
-change.  The changelog is read back for those open windows only (a filter
-pushed to the Parquet scan), which keeps each batch's read bounded by the
-windows still open rather than by the whole history.
+Beside the changelog, each batch leaves a snapshot: the windows that later rows
+can still change, with their totals, and the greatest event time so far.  The
+next batch reads that one snapshot, so its work depends on the open
+windows and not on how long the stream has been running.
 """
 
 from __future__ import annotations
@@ -24,7 +19,8 @@ from pyspark.sql import functions as F
 from eventpipe.operators.watermark import arrival_watermark, is_late
 from eventpipe.plans.trades import SIDES, window_totals
 from eventpipe.operators.windows import parse_duration, tumbling_start
-from eventpipe.streaming.sinks import BatchFn, batch_folder, path_exists
+from eventpipe.streaming.files import batch_folder, path_exists, publish, remove, writer_id
+from eventpipe.streaming.sinks import BatchFn
 
 
 def exact_window_changelog(path: str, size: str = "15 minutes", delay: str = "30 minutes",
@@ -34,7 +30,8 @@ def exact_window_changelog(path: str, size: str = "15 minutes", delay: str = "30
     ``late_path`` takes the late trades themselves, with their raw payload and the watermark that they met.
     """
     size_s, delay_s = parse_duration(size), parse_duration(delay)
-    marks = f"{path.rstrip('/')}_seen"
+    snapshots = f"{path.rstrip('/')}_open"
+    made: list[str] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # The batch feeds the watermark's two branches, the window totals and
@@ -42,34 +39,36 @@ def exact_window_changelog(path: str, size: str = "15 minutes", delay: str = "30
         batch = batch.persist()
         try:
             spark = batch.sparkSession
-            earlier_seen = None
-            if batch_id > 0 and path_exists(spark, marks):
-                seen = spark.read.parquet(marks).where(F.col("batch_id") < batch_id)
-                earlier_seen = seen.agg(F.max("seen")).first()[0]
-            seed = F.lit(earlier_seen).cast("timestamp") if earlier_seen is not None else None
-            marked = arrival_watermark(batch, "event_time", delay_seconds=delay_s, seen_before=seed)
+            before = batch_folder(snapshots, writer_id(spark), batch_id - 1)
+            held = spark.read.parquet(before) if batch_id > 0 and path_exists(spark, before) else spark.createDataFrame(
+                [], "window_start timestamp, window_end timestamp, TotalBuy long, TotalSell long, seen timestamp")
+            seen = held.agg(F.max("seen")).first()[0]
+            marked = arrival_watermark(batch, "event_time", delay_seconds=delay_s,
+                                       seen_before=F.lit(seen).cast("timestamp") if seen else None)
             marked = marked.where(F.col("event_time").isNotNull())
             end = tumbling_start(F.col("event_time"), size) + F.make_dt_interval(secs=F.lit(size_s))
-            kept = marked.where(~is_late(end, F.col("watermark")))
             if late_path:
                 late = marked.where(is_late(end, F.col("watermark"))).select(
                     "record_id", "payload", F.col("event_time").alias("CreatedTime"), "logged_at", "watermark")
-                late.write.mode("overwrite").parquet(batch_folder(late_path, batch_id))
-            changed = window_totals(kept, size)
-            if batch_id > 0 and path_exists(spark, path):
-                log = spark.read.parquet(path).where(F.col("batch_id") < batch_id)
-                if earlier_seen is not None:
-                    log = log.where(F.col("window_end") > seed - F.make_dt_interval(secs=F.lit(delay_s)))
-                prior = (log.groupBy("window_start")
-                         .agg(*[F.max_by(F.col(k), F.col("batch_id")).alias(f"_p_{k}") for k in SIDES]))
-                changed = changed.join(prior, "window_start", "left").select(
-                    "window_start", "window_end",
-                    *[(F.col(k) + F.coalesce(F.col(f"_p_{k}"), F.lit(0))).cast("bigint").alias(k) for k in SIDES])
-            changed.write.mode("overwrite").parquet(batch_folder(path, batch_id))
-            batch_max = batch.agg(F.max("event_time").alias("seen"))
-            new_seen = batch_max.select((F.greatest(F.col("seen"), seed) if seed is not None else F.col("seen"))
-                                        .alias("seen"))
-            new_seen.write.mode("overwrite").parquet(batch_folder(marks, batch_id))
+                publish(late, late_path, batch_id)
+            changed = window_totals(marked.where(~is_late(end, F.col("watermark"))), size).withColumn("_new", F.lit(True))
+            open_windows = held.where(F.col("window_start").isNotNull()).select("window_start", "window_end", *SIDES)
+            both = open_windows.unionByName(changed, allowMissingColumns=True).groupBy("window_start", "window_end").agg(
+                *(F.sum(k).cast("bigint").alias(k) for k in SIDES), F.coalesce(F.max("_new"), F.lit(False)).alias("_new"))
+            both = both.persist()
+            try:
+                publish(both.where("_new").drop("_new").withColumn("published_at", F.current_timestamp()), path, batch_id)
+                newest = batch.agg(F.greatest(F.max("event_time"), F.lit(seen).cast("timestamp")).alias("seen")).first()[0]
+                closed = F.lit(newest).cast("timestamp") - F.make_dt_interval(secs=F.lit(delay_s))
+                still = both.where(F.lit(newest is None) | (F.col("window_end") > closed)).drop("_new")
+                mark = spark.range(1).select(F.lit(newest).cast("timestamp").alias("seen"))
+                snapshot = publish(still.unionByName(mark, allowMissingColumns=True), snapshots, batch_id)
+                made.extend([snapshot] if snapshot else [])
+            finally:
+                both.unpersist()
+            # The newest two stay: the last batch may be handed over again.
+            while len(made) > 2:
+                remove(spark, made.pop(0))
         finally:
             batch.unpersist()
 

@@ -119,7 +119,7 @@ def last_login_stream(spark: SparkSession, archive: Topic, users_table: str, ini
     deliver = sinks.fan_out([upsert, sinks.changelog_writer(matched_log)])
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        users = sinks.read_versioned(batch.sparkSession, users_table)
+        users = sinks.read_upserted(batch.sparkSession, users_table)
         users = initial_users if users is None else users
         if unknown_log:
             sinks.changelog_writer(unknown_log)(logins.unknown_logins(batch, users), batch_id)

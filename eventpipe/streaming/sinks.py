@@ -1,8 +1,8 @@
 """Sinks for streaming queries: files, topics, changelogs, batch callbacks, upserts and fan-out.
 
 Every sink runs from a checkpointed query.  Sinks built on ``foreachBatch``
-write each micro-batch to a location named by its batch id and overwrite it
-on replay, so a batch re-run after a failure leaves one copy.
+add each micro-batch as a folder named by its writer and batch id, which appears
+whole and is never replaced, so a batch re-run after a failure leaves one copy.
 """
 
 from __future__ import annotations
@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from eventpipe.operators.upsert import latest_per_key, upsert
 from eventpipe.sources.streams import KafkaTopic
+from eventpipe.streaming.bucketed import BucketedTable
+from eventpipe.streaming.files import publish
 
 BatchFn = Callable[[DataFrame, int], None]
 
@@ -48,14 +49,14 @@ def write_batches(df: DataFrame, fn: BatchFn, mode: str, checkpoint: str, name:
     return _writer(df, mode, checkpoint, name, trigger).foreachBatch(fn).start()
 
 
-def batch_folder(path: str, batch_id: int) -> str:
-    return f"{path.rstrip('/')}/batch_id={batch_id}"
-
-
 def changelog_writer(path: str) -> BatchFn:
-    """A batch function writing each batch's rows to ``path/batch_id=N``, overwriting on replay."""
+    """A batch function that adds each batch's rows to ``path``, with the time in ``published_at``.
+
+    The rows also carry their ``writer`` and ``batch_id``, so a stream with a new checkpoint, or a second stream, leaves
+    earlier rows alone.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_folder(path, batch_id))
+        publish(batch.withColumn("published_at", F.current_timestamp()), path, batch_id)
     return write
 
 
@@ -66,18 +67,17 @@ def write_changelog(df: DataFrame, path: str, mode: str, checkpoint: str, name:
 
 
 def read_changelog(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """Current value per key: the row of its highest batch id, with ``batch_id`` dropped."""
+    """Current value per key: the row that was published last."""
     log = spark.read.parquet(path)
-    others = [c for c in log.columns if c not in keys and c != "batch_id"]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col("batch_id")).alias("_row"))
+    others = [c for c in log.columns if c not in (*keys, "batch_id", "writer", "published_at")]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct("published_at", "batch_id")).alias("_row"))
     return latest.select(*keys, *[F.col("_row")[c].alias(c) for c in others])
 
 
 def topic_writer(path: str, topic: str) -> BatchFn:
-    """A batch function appending ``(key, value)`` records to a record archive of ``topic``."""
+    """A batch function appending ``(key, value)`` records to a record archive of ``topic``; none is ever replaced."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.select(F.col("key").cast("string").alias("key"), "value", F.lit(topic).alias("topic"))
-         .write.mode("overwrite").parquet(batch_folder(path, batch_id)))
+        publish(batch.select(F.col("key").cast("string").alias("key"), "value", F.lit(topic).alias("topic")), path, batch_id)
     return write
 
 
@@ -94,69 +94,30 @@ def write_topic(df: DataFrame, target: str | KafkaTopic, topic: str, mode: str,
     return write_batches(df, topic_writer(target, topic), mode, checkpoint, name, trigger)
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    _, root, fs = _fs(spark, path)
-    return fs.exists(root)
-
-
-def latest_snapshot(spark: SparkSession, table: str) -> str | None:
-    """The newest complete snapshot folder ``table/version=N`` of a versioned table, if any."""
-    jvm, root, fs = _fs(spark, table)
-    if not fs.exists(root):
-        return None
-    best = None
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            version = int(name.split("=", 1)[1])
-            best = version if best is None or version > best else best
-    return None if best is None else f"{table.rstrip('/')}/version={best}"
-
-
-def read_versioned(spark: SparkSession, table: str) -> DataFrame | None:
-    snap = latest_snapshot(spark, table)
-    return None if snap is None else spark.read.parquet(snap)
-
-
-def write_snapshot(df: DataFrame, table: str) -> None:
-    """Write ``df`` as the next version of a versioned table."""
-    previous = latest_snapshot(df.sparkSession, table)
-    version = int(previous.rsplit("=", 1)[1]) + 1 if previous else 0
-    df.write.mode("overwrite").parquet(f"{table.rstrip('/')}/version={version}")
-
-
 def upsert_writer(table: str, keys: list[str], order_by: list[str], initial: Callable[[], DataFrame] | None = None,
-                  restrict_to_known: bool = False) -> BatchFn:
-    """A batch function that upserts each batch into a versioned Parquet table.
-
-    Each batch reads the newest snapshot, keeps per key the row with the
-    greatest ``order_by`` among the stored and new rows, and writes snapshot
-    with the next version number.  Versions don't depend on batch ids, which
-    start anew with a new checkpoint.  A replayed batch changes nothing, as its
-    rows are already among the stored ones.  A running
-    stream-static join can keep reading an older snapshot while the new one
-    is written.  With ``restrict_to_known`` keys absent from the table are
-    ignored, as for a table that only accepts updates.
+                  restrict_to_known: bool = False, buckets: int = 64) -> BatchFn:
+    """A batch function that upserts each batch into a :class:`~eventpipe.streaming.bucketed.BucketedTable`.
+
+    Per key the row with the greatest ``order_by`` among the stored and new rows stays.  A batch rewrites only the buckets
+    in which a row changes; a repeated one changes nothing.  A running stream-static join can keep reading the version
+    that it began with.  With ``restrict_to_known`` keys absent from the table are ignored, as for a table that only
+    accepts updates.  ``initial`` gives the rows of a new table.
     """
+    tables: list[BucketedTable] = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        previous = latest_snapshot(spark, table)
-        current = spark.read.parquet(previous) if previous else (initial() if initial else None)
-        if current is None:
-            result = latest_per_key(batch, keys, order_by)
-        else:
-            changes = batch.join(current.select(*keys), keys, "left_semi") if restrict_to_known else batch
-            result = upsert(current, changes, keys, order_by)
-        write_snapshot(result, table)
+        if not tables:
+            tables.append(BucketedTable(batch.sparkSession, table, keys, buckets))
+            tables[0].create(initial() if initial else batch.limit(0))
+        tables[0].upsert(batch, order_by, restrict_to_known)
     return write
 
 
+def read_upserted(spark: SparkSession, table: str) -> DataFrame | None:
+    """All current rows of a table that upserts keep, or None before its first batch."""
+    return BucketedTable(spark, table, []).read()
+
+
 def fan_out(sinks: list[BatchFn]) -> BatchFn:
     """One batch function delivering the same batch to several sinks.
 

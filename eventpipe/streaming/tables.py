@@ -19,6 +19,7 @@ from eventpipe.plans import cards, feeds, invoices, logins, trades
 from eventpipe.sources.streams import read_topic
 from eventpipe.sources.tables import FEED_COLUMNS
 from eventpipe.streaming import sinks
+from eventpipe.streaming.bucketed import BucketedTable
 from eventpipe.streaming.jobs import Topic, _decoded
 
 
@@ -124,12 +125,18 @@ def card_misuse_alerts_stream(spark: SparkSession, archive: Topic, out_dir: str,
 
 def last_login_history_stream(spark: SparkSession, archive: Topic, table: str, initial_users: DataFrame,
                               checkpoint: str, trigger: str | None = None):
-    """The history table of each user's last login, extended by every batch; a repeated batch changes nothing."""
+    """The history table of each user's last login, extended by every batch; a repeated batch changes nothing.
+
+    A batch rewrites the buckets of the users who logged in.
+    """
     feed = _decoded(read_topic(spark, archive), schemas.LOGIN, time_field="created_time")
 
+    history: list[BucketedTable] = []
+
     def extend(batch: DataFrame, batch_id: int) -> None:
-        history = sinks.read_versioned(batch.sparkSession, table)
-        history = logins.first_login_versions(initial_users) if history is None else history
-        sinks.write_snapshot(logins.extend_login_history(history, batch), table)
+        if not history:
+            history.append(BucketedTable(batch.sparkSession, table, ["login_id"]))
+            history[0].create(logins.first_login_versions(initial_users))
+        history[0].change(batch, logins.extend_login_history)
 
     return sinks.write_batches(feed, extend, "append", checkpoint, "last_login_history", trigger)

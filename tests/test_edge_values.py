@@ -56,7 +56,7 @@ def test_upserts_survive_a_new_checkpoint(spark, workdir):
     write = sinks.upsert_writer(table, ["id"], ["at"])
     for batch_id, at in [(0, 1), (1, 5), (2, 6), (0, 9), (0, 9)]:  # the fourth starts with a new checkpoint, the last is a replay
         write(spark.createDataFrame([("u", at)], "id string, at int"), batch_id)
-    assert [tuple(r) for r in sinks.read_versioned(spark, table).collect()] == [("u", 9)]
+    assert [tuple(r) for r in sinks.read_upserted(spark, table).collect()] == [("u", 9)]
 
 
 def test_start_positions_go_with_the_checkpoint(spark, workdir):

@@ -125,13 +125,13 @@ def test_last_login_stream_upserts_and_replays_harmlessly(spark, workdir):
     # an older login for u1 arrives later and must not win
     _append(spark, archive, [login("u1", 10), login("u2", 5)], 1)
     await_done(jobs.last_login_stream(spark, archive, table, users, log, ckpt, trigger="available_now"))
-    current = sinks.read_versioned(spark, table)
+    current = sinks.read_upserted(spark, table)
     got = sorted((r.login_id, r.last_login) for r in current.collect())
     assert got == [("u1", T0 + dt.timedelta(minutes=30)), ("u2", T0 + dt.timedelta(minutes=5))]
     # replaying batch 1 into the table gives the same snapshot
     batch = spark.createDataFrame([("u1", "Ann", T0 + dt.timedelta(minutes=10))], current.schema)
     sinks.upsert_writer(table, ["login_id"], ["last_login"], restrict_to_known=True)(batch, 1)
-    again = sorted((r.login_id, r.last_login) for r in sinks.read_versioned(spark, table).collect())
+    again = sorted((r.login_id, r.last_login) for r in sinks.read_upserted(spark, table).collect())
     assert again == got
     assert spark.read.parquet(log).count() == 4
 

@@ -100,7 +100,7 @@ def test_latest_sensor_value(spark, paths):
     run_twice(spark, archive, [reading(1, 5.0, 1), reading(3, 6.0, 3)], [reading(2, 7.0, 4), reading(9, 8.0, 9)],
               lambda: tables.sensor_latest_value_stream(spark, archive, table, ckpt, "available_now"),
               keys=(["a", "a"], ["a", "b"]))
-    got = {r.sensor: r.last_reading for r in sinks.read_versioned(spark, table).collect()}
+    got = {r.sensor: r.last_reading for r in sinks.read_upserted(spark, table).collect()}
     assert got == {"a": 6.0, "b": 8.0}
 
 
@@ -139,9 +139,9 @@ def test_login_history_and_unknown_logins(spark, paths):
     run_twice(spark, archive, [login("u1", 4, 4), login("u1", 10, 10), login("x", 1, 11)],
               [login("u1", 20, 20), login("u2", 21, 21), login("u1", 15, 22)], start)
     got = sorted((r.login_id, r.version, r.last_login, r.valid_from, r.valid_to)
-                 for r in sinks.read_versioned(spark, table).where("login_id = 'u1'").collect())
+                 for r in sinks.read_upserted(spark, table).where("login_id = 'u1'").collect())
     assert got == [("u1", 0, at(5), None, at(10)), ("u1", 1, at(10), at(10), at(20)), ("u1", 2, at(20), at(20), None)]
-    assert sinks.read_versioned(spark, table).where("login_id = 'u2'").count() == 2
+    assert sinks.read_upserted(spark, table).where("login_id = 'u2'").count() == 2
     assert [(r.login_id, r.reason) for r in spark.read.parquet(unknown).collect()] == [("x", "unknown_id")]
 
 
