@@ -6,11 +6,12 @@ import random
 import struct
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from eventpipe.functions import schemas
-from eventpipe.functions.avro import AvroDecodeError, decode_avro, decode_record, encode_avro, encode_record, schema_fields
+from eventpipe.functions.avro import AvroDecodeError, decode_avro, decode_columns, encode_avro, encode_columns, schema_fields
 from eventpipe.functions.records import from_records, to_records
 from eventpipe.functions.text import folded_words, space_tokens
 from eventpipe.operators.joins import interval_join
@@ -20,6 +21,20 @@ from eventpipe.operators.windows import assign_windows, conditional_measures
 REWARD_FIELDS = schema_fields(schemas.REWARD_AVRO)
 
 
+def encode_rows(rows, fields):
+    types = {"string": pa.string(), "long": pa.int64(), "int": pa.int32(), "double": pa.float64()}
+    columns = [pa.array([r[i] for r in rows], types[kind]) for i, (_, kind) in enumerate(fields)]
+    return encode_columns(columns, [kind for _, kind in fields]).to_pylist()
+
+
+def encode_record(values, fields):
+    return encode_rows([values], fields)[0]
+
+
+def decode_record(data, fields):
+    return [column[0].as_py() for column in decode_columns(pa.array([data], pa.binary()), fields)]
+
+
 def test_avro_bytes_by_hand():
     # ["string","null"] "ab" -> branch 0, length 2 (zigzag 4), bytes; null double -> branch 1; int -3 -> zigzag 5
     assert encode_record(["ab", None, -3], REWARD_FIELDS) == b"\x00\x04ab\x02\x00\x05"
@@ -34,6 +49,44 @@ def test_avro_corrupt_records_raise(bad):
         decode_record(bad, REWARD_FIELDS)
 
 
+def plain_number(n):
+    """A whole number as Avro writes it, digit by digit."""
+    n, out = (n << 1) ^ (n >> 63), bytearray()
+    while n > 127:
+        out.append(n & 127 | 128)
+        n >>= 7
+    return bytes([*out, n])
+
+
+def test_avro_batches_equal_single_values():
+    draw = random.Random(2)
+    fields = [("a", "long"), ("b", "string"), ("c", "double"), ("d", "int"), ("e", "string")]
+    number = lambda bits: draw.choice([0, -1, 63, 64, -(2 ** bits), 2 ** bits - 1, draw.randrange(-2 ** bits, 2 ** bits)])
+    make = {"long": lambda: number(63), "int": lambda: number(31), "double": lambda: draw.choice([0.0, -1.5, 1e300]),
+            "string": lambda: "".join(draw.choice("aé€😀") for _ in range(draw.choice([0, 1, 20, 70])))}
+    rows = [[None if draw.random() < 0.2 else make[kind]() for _, kind in fields] for _ in range(2000)]
+
+    def plain(row):
+        out = b""
+        for value, (_, kind) in zip(row, fields, strict=True):
+            if value is None:
+                out += b"\x02"
+            elif kind == "string":
+                out += b"\x00" + plain_number(len(value.encode())) + value.encode()
+            else:
+                out += b"\x00" + (struct.pack("<d", value) if kind == "double" else plain_number(value))
+        return out
+
+    data = encode_rows(rows, fields)
+    assert data == [plain(row) for row in rows]
+    part = pa.array(data, pa.binary()).slice(100, 1500)
+    assert list(map(list, zip(*(c.to_pylist() for c in decode_columns(part, fields)), strict=True))) == rows[100:1600]
+    assert encode_rows([], fields) == [] and [len(c) for c in decode_columns(pa.array([], pa.binary()), fields)] == [0] * 5
+    for end in range(len(data[0])):
+        with pytest.raises(AvroDecodeError):
+            decode_columns(pa.array([data[0][:end]], pa.binary()), fields)
+
+
 def test_avro_round_trip_and_failure_in_a_job(spark):
     rows = [("c1", 10.25, 2), (None, None, None), ("ünï", -1e300, -(2 ** 31))]
     df = spark.createDataFrame(rows, "CustomerCardNo string, TotalPurchase double, AggregatedRewards int")
