@@ -31,18 +31,46 @@ def enrich(stream: DataFrame, table: DataFrame, on: str | list[str], broadcast_t
     return stream.join(right, on, "inner")
 
 
-def interval_join(left: DataFrame, right: DataFrame, on: str, left_ts: str, right_ts: str,
-                  within: str | int, how: str = "left") -> DataFrame:
+def spread_nulls(key: Column, by: Column) -> Column:
+    """A join key whose nulls are dealt over all tasks by the hash of ``by``; the other side takes :func:`plain_key`.
+
+    Null keys match nothing, but an outer or anti join keeps their rows, which would all go to one task.
+    """
+    return F.struct(key.alias("key"), F.when(key.isNull(), F.xxhash64(by)).otherwise(F.lit(0)).alias("part"))
+
+
+def plain_key(key: Column) -> Column:
+    """The other side's key for :func:`spread_nulls`; it must not be null."""
+    return F.struct(key.alias("key"), F.lit(0).cast("long").alias("part"))
+
+
+#: Rows meet by key and period.  A longer period means fewer copies of the right side, a shorter one more tasks for a hot key.
+RANGES_PER_PERIOD = 4
+
+
+def interval_join(left: DataFrame, right: DataFrame, on: str, left_ts: str, right_ts: str, within: str | int,
+                  how: str = "left", right_first: bool = False) -> DataFrame:
     """Join rows with equal ``on`` where ``left_ts <= right_ts <= left_ts + within``.
 
-    ``how="left"`` keeps unmatched left rows with nulls on the right.  On
-    streams both sides must carry a watermark; Spark then buffers each side
-    only as long as the range and the watermarks allow.  Column names of the
-    two sides must not clash, except ``on``, which is taken from the left.
+    With ``right_first`` the right row comes first: ``right_ts <= left_ts <= right_ts + within``.  ``how`` is ``left``,
+    which keeps unmatched left rows with nulls on the right, ``inner``, ``left_semi`` or ``left_anti``.
+
+    Rows are joined by key and period of time, so a busy key takes many tasks.  A right row near the end of a period is also
+    sent to the next one.  Left rows without a key or time match nothing and are dealt out evenly.  On streams both sides
+    must carry a watermark; Spark then buffers each side only as long as the range and the watermarks allow.
+    Column names of the two sides must not clash, except ``on``, which is taken from the left.
     """
-    r = right.withColumnRenamed(on, "_r_key")
-    cond = (left[on] == r["_r_key"]) & time_range(r[right_ts], left[left_ts], within)
-    return left.join(r, cond, how).drop("_r_key")
+    span = parse_duration(within) * 1_000_000
+    period = lambda micros: F.floor(micros / F.lit(span * RANGES_PER_PERIOD))
+    here, there = F.unix_micros(left_ts), F.unix_micros(right_ts)
+    other_end = there + span if right_first else there - span
+    matchable = F.col(on).isNotNull() & F.col(left_ts).isNotNull()
+    l = left.withColumn("_period", F.when(matchable, period(here)).otherwise(F.xxhash64(*left.columns)))
+    r = right.where(F.col(on).isNotNull() & F.col(right_ts).isNotNull()).withColumnRenamed(on, "_r_key").withColumn(
+        "_r_period", F.explode(F.array_distinct(F.array(period(there), period(other_end)))))
+    in_range = (time_range(l[left_ts], r[right_ts], within) if right_first else time_range(r[right_ts], l[left_ts], within))
+    cond = (l[on] == r["_r_key"]) & (l["_period"] == r["_r_period"]) & in_range
+    return l.join(r, cond, how).drop("_r_key", "_period", "_r_period")
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventpipe.operators.dedup import earliest_per_key
-from eventpipe.operators.joins import interval_join, time_range
+from eventpipe.operators.joins import interval_join, plain_key, spread_nulls
 from eventpipe.operators.sketches import approx_quantiles
 from eventpipe.plans import feeds
 
@@ -44,11 +44,10 @@ def orphan_clicks(spark: SparkSession, base: str) -> DataFrame:
     clicks = feeds.clicks(spark, base).where(F.col(feeds.OBJECT_FLAG))
     imps = feeds.impressions(spark, base)
     timed = imps.where(F.col("event_time").isNotNull() & F.col("ImpressionID").isNotNull()).select(
-        F.col("ImpressionID").alias("_iid"), F.col("event_time").alias("_its"))
-    cond = (clicks["ImpressionID"] == timed["_iid"]) & time_range(clicks["event_time"], timed["_its"], WITHIN)
-    unmatched = clicks.join(timed, cond, "left_anti")
+        "ImpressionID", F.col("event_time").alias("_its"))
+    unmatched = interval_join(clicks, timed, "ImpressionID", "event_time", "_its", WITHIN, "left_anti", right_first=True)
     ids = imps.where(F.col("ImpressionID").isNotNull()).select(F.col("ImpressionID").alias("_known")).distinct()
-    tagged = unmatched.join(ids, unmatched["ImpressionID"] == ids["_known"], "left")
+    tagged = unmatched.join(ids, spread_nulls(unmatched["ImpressionID"], unmatched["record_id"]) == plain_key(ids["_known"]), "left")
     reason = (F.when(F.col("ImpressionID").isNull(), "null_id").when(F.col("event_time").isNull(), "bad_time")
               .when(F.col("_known").isNull(), "no_impression").otherwise("out_of_range"))
     return tagged.select("record_id", "ImpressionID", F.col("event_time").alias("ClickTime"), reason.alias("reason"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventpipe.operators.joins import enrich
+from eventpipe.operators.joins import enrich, plain_key, spread_nulls
 from eventpipe.operators.running import time_chunk, neighbour_values, running_aggregate
 from eventpipe.operators.sessions import day_streaks
 from eventpipe.operators.sketches import approx_distinct
@@ -43,7 +43,9 @@ def last_login(spark: SparkSession, base: str) -> DataFrame:
 
 def unknown_logins(logins: DataFrame, users: DataFrame) -> DataFrame:
     """Decodable logins whose id is null or matches no user, with the reason."""
-    unknown = logins.where(F.col(feeds.OBJECT_FLAG)).join(users.select("login_id"), "login_id", "left_anti")
+    ids = users.select(F.col("login_id").alias("_known"))
+    decoded = logins.where(F.col(feeds.OBJECT_FLAG))
+    unknown = decoded.join(ids, spread_nulls(decoded["login_id"], decoded["record_id"]) == plain_key(ids["_known"]), "left_anti")
     reason = F.when(F.col("login_id").isNull(), "null_id").otherwise("unknown_id")
     return unknown.select("record_id", "login_id", F.col("event_time").alias("created_time"), reason.alias("reason"))
 

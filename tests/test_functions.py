@@ -156,3 +156,38 @@ def test_interval_join_bounds_are_inclusive(spark):
                                   "id string, rt timestamp")
     got = sorted((r.id, r.rt) for r in interval_join(left, right, "id", "lt", "rt", "15 minutes").collect())
     assert got == [("i1", t), ("i1", t + dt.timedelta(minutes=15)), ("i2", None)]
+
+
+@pytest.mark.parametrize("right_first", [False, True])
+def test_interval_join_equals_all_pairs(spark, right_first):
+    draw, start = random.Random(5), dt.datetime(2026, 2, 1)
+    at = lambda: None if draw.random() < 0.1 else start + dt.timedelta(seconds=draw.choice([draw.randrange(9000), 900 * draw.randrange(12)]))
+    key = lambda: draw.choice(["hot", "hot", "hot", "a", "b", None])
+    left = [(i, key(), at()) for i in range(150)]
+    right = [(i, key(), at()) for i in range(150)]
+    sides = (spark.createDataFrame(left, "l int, id string, lt timestamp"), spark.createDataFrame(right, "r int, id string, rt timestamp"))
+
+    def meets(a, b):
+        early, late = (b[2], a[2]) if right_first else (a[2], b[2])
+        return a[1] is not None and a[1] == b[1] and None not in (early, late) and 0 <= (late - early).total_seconds() <= 900
+
+    pairs = {a[0]: [b[0] for b in right if meets(a, b)] for a in left}
+    join = lambda how: interval_join(*sides, "id", "lt", "rt", "15 minutes", how, right_first).collect()
+    assert Counter((x.l, x.r) for x in join("left")) == Counter((a, b) for a, found in pairs.items() for b in found or [None])
+    assert sorted(x.l for x in join("left_anti")) == [a for a, found in pairs.items() if not found]
+
+
+def test_rows_of_a_hot_or_missing_key_take_many_tasks(spark):
+    rows = spark.range(4000).selectExpr("id l", "if(id % 10 < 3, null, 'hot') id", "timestamp_seconds(1769904000 + id * 60) lt")
+    other = rows.selectExpr("l r", "id", "lt rt")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", 16)
+    try:
+        joined = interval_join(rows, other, "id", "lt", "rt", "15 minutes")
+        sizes = [r["count"] for r in joined.select("l").distinct().join(joined.select("l", F.spark_partition_id().alias("p")).distinct(), "l")
+                 .groupBy("p").count().collect()]
+    finally:
+        for name, value in [("autoBroadcastJoinThreshold", "10m"), ("adaptive.enabled", "true"), ("shuffle.partitions", 4)]:
+            spark.conf.set(f"spark.sql.{name}", value)
+    assert len(sizes) == 16 and max(sizes) < 3 * sorted(sizes)[8]
