@@ -16,24 +16,34 @@ from pyspark.sql import types as T
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
-# Reject quoted NaN / Infinity in double fields: only JSON numbers count.
-JSON_OPTIONS = {"allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
+# Quoted NaN / Infinity is no number, and single quotes are no JSON.
+JSON_OPTIONS = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false", "mode": "PERMISSIVE"}
+#: A field that payloads don't have.  It marks the object that is set behind each payload before both are parsed as a list.
+END = "\0end"
 
 
-def is_json_object(payload: Column) -> Column:
-    """True when the text is exactly one JSON object.
+def _parse(payload: Column, schema: T.StructType) -> Column:
+    """The payload and the object behind it, as a list; anything else means that the payload wasn't one whole value."""
+    item = T.StructType([*schema.fields, T.StructField(END, T.IntegerType())])
+    return F.from_json(F.concat(F.lit("["), payload, F.lit(',{"\\u0000end":1}]')), T.ArrayType(item), JSON_OPTIONS)
 
-    The JSON functions stop reading after the first value.  Set into an array and into another object, the text leaves
-    those whole only if nothing follows its object.  The parser would also accept names in single quotes.
-    """
-    alone = ((F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1)
-             & F.json_object_keys(F.concat(F.lit('{"x":'), payload, F.lit("}"))).isNotNull())
-    return F.coalesce(payload.rlike(r'^\s*\{\s*["}]') & F.json_object_keys(payload).isNotNull() & alone, F.lit(False))
+
+def _is_whole(docs: Column) -> Column:
+    return F.coalesce((F.size(docs) == 2) & F.get(docs, 0).isNotNull() & (F.get(docs, 1)[END] == 1), F.lit(False))
+
+
+def _fields(docs: Column, schema: T.StructType) -> Column:
+    return F.struct(*(F.get(docs, 0)[f.name].alias(f.name) for f in schema.fields))
+
+
+def is_json_object(payload: Column) -> Column:
+    """True when the text is exactly one JSON object."""
+    return F.transform(F.array(_parse(payload, T.StructType([]))), _is_whole)[0]
 
 
 def decode_json(payload: Column, schema: T.StructType) -> Column:
     """The payload as a struct of ``schema``; null when it is not one JSON object."""
-    return F.when(is_json_object(payload), F.from_json(payload, schema, JSON_OPTIONS))
+    return F.transform(F.array(_parse(payload, schema)), lambda docs: F.when(_is_whole(docs), _fields(docs, schema)))[0]
 
 
 def parse_event_time(text: Column) -> Column:
@@ -55,7 +65,8 @@ def decode_feed(df: DataFrame, schema: T.StructType, payload: str = "payload",
     parsed exactly once.
     """
     keep = list(df.columns if keep is None else keep)
-    staged = df.select(*keep, F.col(payload).alias("_payload"), is_json_object(F.col(payload)).alias("_obj"))
-    doc = F.when(F.col("_obj"), F.from_json(F.col("_payload"), schema, JSON_OPTIONS))
-    out = staged.select(*keep, F.col("_obj").alias(flag or "_obj"), F.inline(F.array(doc)))
-    return out if flag else out.drop("_obj")
+    docs = F.col("_docs")
+    parsed = df.select(*keep, F.inline(F.array(F.struct(_parse(F.col(payload), schema).alias("_docs")))))
+    out = parsed.select(*keep, docs, _is_whole(docs).alias("_whole"))
+    return out.select(*keep, *([F.col("_whole").alias(flag)] if flag else []),
+                      *(F.when(F.col("_whole"), F.get(docs, 0)[f.name]).alias(f.name) for f in schema.fields))
