@@ -6,13 +6,17 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from eventpipe.functions.decoding import is_json_object, parse_event_time
+from eventpipe.functions.decoding import decode_json, is_json_object, parse_event_time
+from eventpipe.operators.dedup import distinct_records
+from eventpipe.plans.invoices import millis_to_timestamp
 from eventpipe.sources.tables import FEEDS, read_feed
 
-# The feeds whose payload carries a text event time, and the field holding it.
-TIMED_FEEDS = {"sensor_feed": "CreatedTime", "trade_feed": "CreatedTime", "login_feed": "created_time",
-               "impression_feed": "CreatedTime", "click_feed": "CreatedTime"}
+#: The field of each feed's payload that holds the event time: a text, or for invoices epoch milliseconds.
+TIME_FIELDS = {feed: "created_time" if feed == "login_feed" else "CreatedTime" for feed in FEEDS}
+#: What copies of one row have in common.
+RECORD = ("record_id", "partition_no", "msg_offset")
 DEFAULT_START = "2026-02-15 00:00:00"
 
 
@@ -22,20 +26,20 @@ def payload_quarantine(spark: SparkSession, base: str) -> DataFrame:
     for feed in FEEDS:
         bad = read_feed(spark, base, feed).where(~is_json_object(F.col("payload"))).select(
             F.lit(feed).alias("feed"), "record_id", "partition_no", "msg_offset")
-        parts.append(bad.dropDuplicates(["partition_no", "msg_offset"]) if feed == "sensor_feed" else bad)
+        parts.append(distinct_records(bad, RECORD))
     return reduce(DataFrame.unionByName, parts)
 
 
 def feed_lag_report(spark: SparkSession, base: str) -> DataFrame:
     """Arrival lag per feed and event day: records, over 30 minutes late, early, and the largest lag."""
     parts = []
-    for feed, field in TIMED_FEEDS.items():
+    for feed, field in TIME_FIELDS.items():
+        kind = T.LongType() if feed == "invoice_feed" else T.StringType()
+        created = decode_json(F.col("payload"), T.StructType([T.StructField(field, kind)]))[field]
         timed = read_feed(spark, base, feed).select(
-            F.lit(feed).alias("feed"), "partition_no", "msg_offset", "logged_at",
-            parse_event_time(_json_text_field(F.col("payload"), field)).alias("ts"))
-        if feed == "sensor_feed":
-            timed = timed.dropDuplicates(["partition_no", "msg_offset"])
-        parts.append(timed.where(F.col("ts").isNotNull()).drop("partition_no", "msg_offset"))
+            F.lit(feed).alias("feed"), "record_id", "partition_no", "msg_offset", "logged_at",
+            (millis_to_timestamp(created) if feed == "invoice_feed" else parse_event_time(created)).alias("ts"))
+        parts.append(distinct_records(timed.where(F.col("ts").isNotNull()), RECORD))
     rows = reduce(DataFrame.unionByName, parts)
     lag = F.floor((F.unix_micros("logged_at") - F.unix_micros("ts")) / F.lit(1_000_000)).cast("bigint")
     lagged = rows.select("feed", F.to_date("ts").alias("day"), lag.alias("lag"))
@@ -44,15 +48,6 @@ def feed_lag_report(spark: SparkSession, base: str) -> DataFrame:
         F.count(F.when(F.col("lag") < 0, 1)).alias("early"), F.max("lag").alias("max_lag_s"))
 
 
-def _json_text_field(payload, field: str):
-    """A text field of a JSON-object payload under the standard decoding (strings keep their text)."""
-    from pyspark.sql import types as T
-
-    from eventpipe.functions.decoding import decode_json
-    schema = T.StructType([T.StructField(field, T.StringType())])
-    return decode_json(payload, schema)[field]
-
-
 def start_positions(archive: DataFrame, start_time: str) -> DataFrame:
     """Per partition, the greatest offset logged before ``start_time`` (the 'latest' position then)."""
     before = archive.where(F.col("logged_at") < F.to_timestamp(F.lit(start_time)))

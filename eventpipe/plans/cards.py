@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from eventpipe.operators.ranking import top_n_per_group
 from eventpipe.operators.windows import parse_duration
-from eventpipe.plans.invoices import deduplicated, millis_to_timestamp
+from eventpipe.plans import feeds
+from eventpipe.plans.invoices import REWARD_RATE, deduplicated, millis_to_timestamp, reward_points
+from eventpipe.session import checkpoint_root
+
+#: Binary logarithm of the entries in a store's sketch of cards.
+CARD_SKETCH = 14
 
 
 def card_cohort_retention(spark: SparkSession, base: str) -> DataFrame:
@@ -81,3 +86,62 @@ def misuse_alerts(invoices: DataFrame, within: str = "60 minutes") -> DataFrame:
 def card_misuse_alerts(spark: SparkSession, base: str) -> DataFrame:
     """Cards used at two different stores within an hour, which hints at a copied card."""
     return misuse_alerts(deduplicated(spark, base, "CustomerCardNo", "StoreID", "CreatedTime"))
+
+
+def shared_cards(stores: DataFrame, blocks: int = 16) -> DataFrame:
+    """For each two stores the estimated number of cards seen at both and at either.
+
+    ``stores`` has ``StoreID`` and ``cards``, a theta sketch.  Stores are dealt into blocks, and each two blocks meet in a
+    group of their own, so no task needs the sketches of all stores.
+    """
+    block, others = F.pmod(F.xxhash64("StoreID"), F.lit(blocks)).cast("int"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    a = stores.select(F.col("StoreID").alias("store_a"), F.col("cards").alias("cards_a"), block.alias("block_a"), others.alias("block_b"))
+    b = stores.select(F.col("StoreID").alias("store_b"), F.col("cards").alias("cards_b"), block.alias("block_b"), others.alias("block_a"))
+    pairs = a.join(b, ["block_a", "block_b"]).where(F.col("store_a") < F.col("store_b"))
+    either = F.theta_sketch_estimate(F.theta_union("cards_a", "cards_b", CARD_SKETCH))
+    shared = F.theta_sketch_estimate(F.theta_intersection("cards_a", "cards_b"))
+    return pairs.select("store_a", "store_b", shared.alias("shared"), either.alias("either")).withColumn(
+        "shared", F.least("shared", "either"))
+
+
+def store_card_overlap(spark: SparkSession, base: str) -> DataFrame:
+    """How many customer cards each two stores share, from one sketch for each store.
+
+    Counts are exact up to 16,384 cards of both stores together; beyond, errors are about 1 % of that number.
+    """
+    seen = feeds.invoices(spark, base).where(F.col("StoreID").isNotNull() & F.col("CustomerCardNo").isNotNull())
+    # Sketches leave out empty texts, but not their hashes.
+    sketches = seen.groupBy("StoreID").agg(F.theta_sketch_agg(F.xxhash64("CustomerCardNo"), CARD_SKETCH).alias("cards"))
+    checkpoint_root(spark)
+    return shared_cards(sketches.checkpoint(eager=True))
+
+
+def reward_differences(invoices: DataFrame, tier: str = "PRIME", rate: str = REWARD_RATE) -> DataFrame:
+    """Cards whose purchases, added up over all deliveries, differ from those over one delivery of each invoice.
+
+    ``invoices`` are decoded invoice records.  The earliest record of an invoice number counts (ties: smaller ``record_id``),
+    and every record without a number.  The records are narrowed and written once, as both sums read them.
+    """
+    value = lambda item: F.coalesce(item["TotalValue"].try_cast("decimal(18,2)"), F.lit(0))
+    spent = F.aggregate("InvoiceLineItems", F.lit(0).cast("decimal(28,2)"), lambda sum, item: (sum + value(item)).cast("decimal(28,2)"))
+    checkpoint_root(invoices.sparkSession)
+    rows = invoices.select("InvoiceNumber", "logged_at", "record_id", "CustomerCardNo",
+                           F.when(F.col("CustomerType") == tier, spent).alias("spent")).checkpoint(eager=True)
+    numbered = F.col("InvoiceNumber").isNotNull()
+    first = rows.where(numbered).groupBy("InvoiceNumber").agg(
+        F.min(F.struct("logged_at", "record_id", "CustomerCardNo", "spent")).alias("first")).select("first.*")
+    nothing = F.lit(None).cast("decimal(28,2)")
+    due = first.unionByName(rows.where(~numbered), allowMissingColumns=True)
+    both = rows.select("CustomerCardNo", F.col("spent").alias("published"), nothing.alias("due")).unionByName(
+        due.select("CustomerCardNo", nothing.alias("published"), F.col("spent").alias("due")))
+    sums = both.groupBy("CustomerCardNo").agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("published", "due")))
+    points = {c: F.coalesce(reward_points(F.col(c), rate), F.lit(0)) for c in ("published", "due")}
+    return sums.where("published != due").select(
+        "CustomerCardNo", F.col("published").cast("double").alias("published_purchase"), F.col("due").cast("double").alias("due_purchase"),
+        points["published"].alias("published_points"), points["due"].alias("due_points"),
+        F.try_subtract(points["due"], points["published"]).alias("correction"))
+
+
+def rewards_correction(spark: SparkSession, base: str) -> DataFrame:
+    """Cards whose published rewards count redelivered invoices again, and by how many points to correct them."""
+    return reward_differences(feeds.invoices(spark, base))

@@ -266,6 +266,11 @@ def flat_items_avro_decode(spark: SparkSession, base: str) -> DataFrame:
     return decode_flat_items(invoice_flatten_avro(spark, base))
 
 
+def reward_points(total: Column, rate: str = REWARD_RATE) -> Column:
+    """Points for a decimal amount: the exact product, truncated toward zero; null beyond the int range."""
+    return (total * F.lit(rate).cast("decimal(3,2)")).try_cast("int")
+
+
 def customer_rewards(items: DataFrame, tier: str = "PRIME", rate: str = REWARD_RATE) -> DataFrame:
     """Lifetime spend and reward points per card of ``tier``, from flat items (batch or stream).
 
@@ -278,7 +283,7 @@ def customer_rewards(items: DataFrame, tier: str = "PRIME", rate: str = REWARD_R
     cents = F.col("TotalValue").try_cast("decimal(18,2)")
     totals = kept.groupBy("CustomerCardNo").agg(F.sum(cents).alias("_total"))
     return totals.select("CustomerCardNo", F.col("_total").cast("double").alias("TotalPurchase"),
-                         (F.col("_total") * F.lit(rate).cast("decimal(3,2)")).try_cast("int").alias("AggregatedRewards"))
+                         reward_points(F.col("_total"), rate).alias("AggregatedRewards"))
 
 
 def customer_rewards_job(spark: SparkSession, base: str) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventpipe.operators.baselines import trailing_stats
+from eventpipe.operators.cusum import resetting_sums
 from eventpipe.operators.dedup import distinct_records
 from eventpipe.operators.joins import broadcast_if_small
-from eventpipe.operators.running import neighbour_values, time_chunk
+from eventpipe.operators.running import neighbour_values, running_aggregates, time_chunk
 from eventpipe.operators.sessions import runs_where
 from eventpipe.operators.sketches import approx_quantiles
 from eventpipe.operators.smoothing import ewma
@@ -16,6 +17,7 @@ from eventpipe.operators.upsert import latest_per_key
 from eventpipe.operators.watermark import MICROS, arrival_watermark, is_late
 from eventpipe.operators.windows import assign_windows, closing_times, drop_late, parse_duration, tumbling_start
 from eventpipe.plans import feeds
+from eventpipe.session import checkpoint_root
 from eventpipe.sources.tables import read_feed
 
 SIZE, SLIDE, DELAY = "15 minutes", "5 minutes", 1800
@@ -204,3 +206,56 @@ def sensor_regular_series(spark: SparkSession, base: str, step: str = "15 minute
     return grid.select("sensor", F.timestamp_micros("at").alias("time"),
                        F.when(between, inside).otherwise(F.col("reading")).alias("value"),
                        between.alias("interpolated"))
+
+
+def sensor_silence_alerts(spark: SparkSession, base: str, silence: str = "30 minutes") -> DataFrame:
+    """Times at which a sensor had sent nothing for ``silence``, by the arrival times of the whole feed.
+
+    A sensor that never returns is reported too, once a record of any other arrives after that time.  No silence fits between
+    two records of one period as long as itself, so only the first and last arrival of each period are compared.
+    """
+    seconds = parse_duration(silence)
+    rows = read_feed(spark, base, "sensor_feed")
+    spans = rows.where(F.col("msg_key").isNotNull()).groupBy(
+        F.col("msg_key").alias("sensor"), time_chunk("logged_at", seconds).alias("period")).agg(
+        F.min("logged_at").alias("first"), F.max("logged_at").alias("last_seen"))
+    back = F.lead("first").over(Window.partitionBy("sensor").orderBy("period"))
+    spans = spans.select("sensor", "last_seen", back.alias("back"),
+                         (F.col("last_seen") + F.make_dt_interval(secs=F.lit(seconds))).alias("alert_at"))
+    feed_end = rows.agg(F.max("logged_at")).scalar()
+    return spans.where(F.coalesce("back", feed_end) > F.col("alert_at")).select("sensor", "last_seen", "alert_at")
+
+
+def level_shifts(readings: DataFrame, allowed: float = 1.0, least: float = 20.0, most_step: float = 5.0) -> DataFrame:
+    """Runs of readings that together lie far above or below their sensor's mean.
+
+    ``readings`` has ``sensor``, ``event_time``, ``record_id`` and ``Reading``.  What a reading differs from the mean, at most
+    ``most_step`` and less ``allowed``, is summed up in each direction, never below zero.  A run lasts while the sum is
+    above zero, and counts if the sum exceeds ``least``; a single spike is too small for that.
+    """
+    means = readings.groupBy("sensor").agg(F.avg("Reading").alias("mean"))
+    off = F.greatest(F.least(F.col("Reading") - F.col("mean"), F.lit(most_step)), F.lit(-most_step))
+    order, chunk = ["event_time", "record_id"], time_chunk("event_time")
+    rows = readings.join(means, "sensor").select("sensor", *order, off.alias("off"))
+    sums = resetting_sums(rows, {"up": F.col("off") - allowed, "down": -F.col("off") - allowed}, ["sensor"], order, chunk)
+    # The rows at zero so far number the runs between them.
+    numbered = running_aggregates(sums, {f"{way}_run": ((F.round(way, 6) <= 0).cast("long"), "sum") for way in ("up", "down")},
+                                  ["sensor"], order, chunk)
+    both = numbered.select("sensor", *order, F.inline(F.array(*(F.struct(
+        F.lit(way).alias("direction"), F.col(f"{way}_run").alias("run"), F.col(way).alias("sum")) for way in ("up", "down")))))
+    runs = both.where(F.round("sum", 6) > 0).groupBy("sensor", "direction", "run").agg(
+        F.min(F.struct(*order)).alias("first"), F.min(F.when(F.round("sum", 6) > least, F.col("event_time"))).alias("detected_time"),
+        F.max("event_time").alias("end_time"), F.max("sum").alias("peak"))
+    return runs.where(F.col("detected_time").isNotNull()).select(
+        "sensor", "direction", F.col("first.record_id").alias("first_record"), F.col("first.event_time").alias("start_time"),
+        "detected_time", "end_time", "peak")
+
+
+def sensor_level_shifts(spark: SparkSession, base: str) -> DataFrame:
+    """When the readings of a sensor moved to a lasting higher or lower level.
+
+    The decoded readings are written once, as several steps read them.
+    """
+    checkpoint_root(spark)
+    readings = _readings(spark, base).select(F.col("msg_key").alias("sensor"), "event_time", "record_id", "Reading")
+    return level_shifts(readings.checkpoint(eager=True))

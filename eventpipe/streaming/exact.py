@@ -17,16 +17,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventpipe.operators.watermark import arrival_watermark, is_late
-from eventpipe.plans.trades import SIDES, window_totals
+from eventpipe.plans.trades import SIDES, hourly_totals, window_totals
 from eventpipe.operators.windows import parse_duration, tumbling_start
 from eventpipe.streaming.files import batch_folder, path_exists, publish, remove, writer_id
 from eventpipe.streaming.sinks import BatchFn
 
 
 def exact_window_changelog(path: str, size: str = "15 minutes", delay: str = "30 minutes",
-                           late_path: str | None = None) -> BatchFn:
+                           late_path: str | None = None, hourly_path: str | None = None) -> BatchFn:
     """A batch function for decoded trades writing changed windows with exact per-record lateness.
 
+    ``hourly_path`` takes the totals of the hours in which windows changed, added up from these windows.
     ``late_path`` takes the late trades themselves, with their raw payload and the watermark that they met.
     """
     size_s, delay_s = parse_duration(size), parse_duration(delay)
@@ -58,9 +59,15 @@ def exact_window_changelog(path: str, size: str = "15 minutes", delay: str = "30
             both = both.persist()
             try:
                 publish(both.where("_new").drop("_new").withColumn("published_at", F.current_timestamp()), path, batch_id)
+                hour = tumbling_start(F.col("window_start"), "1 hour")
+                if hourly_path:
+                    touched = both.where("_new").select(hour.alias("hour_start")).distinct()
+                    hours = hourly_totals(both).join(touched, "hour_start", "left_semi")
+                    publish(hours.withColumn("published_at", F.current_timestamp()), hourly_path, batch_id)
                 newest = batch.agg(F.greatest(F.max("event_time"), F.lit(seen).cast("timestamp")).alias("seen")).first()[0]
                 closed = F.lit(newest).cast("timestamp") - F.make_dt_interval(secs=F.lit(delay_s))
-                still = both.where(F.lit(newest is None) | (F.col("window_end") > closed)).drop("_new")
+                needed_to = hour + F.expr("INTERVAL 1 HOUR") if hourly_path else F.col("window_end")
+                still = both.where(F.lit(newest is None) | (needed_to > closed)).drop("_new")
                 mark = spark.range(1).select(F.lit(newest).cast("timestamp").alias("seen"))
                 snapshot = publish(still.unionByName(mark, allowMissingColumns=True), snapshots, batch_id)
                 made.extend([snapshot] if snapshot else [])

@@ -6,13 +6,17 @@ folder for each batch, which a repeated batch overwrites.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventpipe.functions import schemas
 from eventpipe.functions.decoding import is_json_object
+from eventpipe.operators.dedup import earliest_per_key
 from eventpipe.operators.quarantine import split_by_checks
 from eventpipe.operators.windows import parse_duration
 from eventpipe.plans import cards, feeds, invoices, logins, trades
@@ -62,14 +66,17 @@ def _new_invoices(spark: SparkSession, archive: Topic) -> DataFrame:
     return rows.where(F.col("InvoiceNumber").isNotNull()).dropDuplicates(["InvoiceNumber"])
 
 
-def invoice_dedup_stream(spark: SparkSession, archive: Topic, out_dir: str, checkpoint: str,
+def invoice_dedup_stream(spark: SparkSession, archive: Topic, table: str, checkpoint: str,
+                         fields: tuple[str, ...] = ("CreatedTime", "StoreID", "CustomerCardNo", "TotalAmount"),
                          trigger: str | None = None):
-    """A table with one record for each invoice number, however often and late it is sent again.
+    """A keyed table with the earliest delivery of each invoice, however often and late it is sent again.
 
-    Of copies within one batch any may be kept.
+    The query's state keeps the invoice numbers, with ``fields`` and the number of ``copies``.
     """
-    return sinks.write_parquet(_new_invoices(spark, archive).drop("payload"), out_dir, checkpoint, "invoice_dedup",
-                               trigger)
+    rows = _decoded(read_topic(spark, archive), schemas.INVOICE, time_field=None).where(F.col("InvoiceNumber").isNotNull())
+    kept = earliest_per_key(rows.select("InvoiceNumber", "record_id", "logged_at", *fields), "InvoiceNumber")
+    return sinks.write_batches(kept, sinks.upsert_writer(table, ["InvoiceNumber"], ["copies"]), "update", checkpoint,
+                               "invoice_dedup", trigger)
 
 
 def sensor_replay_dedup_stream(spark: SparkSession, archive: Topic, out_dir: str, checkpoint: str,
@@ -140,3 +147,53 @@ def last_login_history_stream(spark: SparkSession, archive: Topic, table: str, i
         history[0].change(batch, logins.extend_login_history)
 
     return sinks.write_batches(feed, extend, "append", checkpoint, "last_login_history", trigger)
+
+
+def sensor_silence_alerts_stream(spark: SparkSession, archive: Topic, out_dir: str, checkpoint: str,
+                                 silence: str = "30 minutes", disorder: str = "1 second", trigger: str | None = None):
+    """Alerts for sensors that have sent nothing for ``silence``, each written once, before the sensor's next record.
+
+    The clock is the greatest arrival time in the whole feed.  The state keeps when each sensor was last heard, with a timer.
+    Records of different partitions may be read up to ``disorder`` out of order; older ones are taken for replayed copies.
+    """
+    most, slack = parse_duration(silence) * 1_000_000, parse_duration(disorder) * 1_000
+    # Records without a key move the clock, so they may only be left out behind it; Spark keeps filters there that read the time.
+    heard = read_topic(spark, archive).select(F.col("msg_key").alias("sensor"), "logged_at").withWatermark("logged_at", disorder)
+    heard = heard.where(F.col("sensor").isNotNull() | F.col("logged_at").isNull()).withColumn("at", F.unix_micros("logged_at"))
+
+    def watch(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        silent: list[int] = []
+        if state.hasTimedOut:
+            silent = [state.get[0]]
+            state.remove()
+        else:
+            # No silence fits into a period of its own length, so the first and last record of each say enough.
+            spans = [(state.get[0],) * 2] if state.exists else []
+            for frame in frames:
+                spans += frame["at"].groupby(frame["at"] // most).agg(["min", "max"]).itertuples(index=False, name=None)
+            spans.sort()
+            last = spans[0][1]
+            for first, end in spans[1:]:
+                silent += [last] if first - last > most else []
+                last = max(last, end)
+            state.update((last,))
+            state.setTimeoutTimestamp(last // 1000 + most // 1000 - slack)
+        yield pd.DataFrame({"sensor": [key[0]] * len(silent), "at": pd.Series(silent, dtype="int64")})
+
+    alerts = heard.groupBy("sensor").applyInPandasWithState(
+        watch, "sensor string, at long", "last long", "append", GroupStateTimeout.EventTimeTimeout)
+    out = alerts.select("sensor", F.timestamp_micros("at").alias("last_seen"), F.timestamp_micros(F.col("at") + most).alias("alert_at"))
+    return sinks.write_parquet(out, out_dir, checkpoint, "sensor_silence_alerts", trigger)
+
+
+def publish_restatement(published: BucketedTable, restated: DataFrame) -> None:
+    """Put restated trade totals into the table of published windows, keyed by ``window_start``; its other windows stay.
+
+    Windows with totals that are right already, such as those of an earlier call, aren't written again.
+    """
+    rows = restated.select("window_start", "window_end", *trades.SIDES)
+    changed = rows.subtract(published.read().select(*rows.columns)).persist()
+    try:
+        published.change(changed, lambda held, new: held.join(new, "window_start", "left_anti").unionByName(new))
+    finally:
+        changed.unpersist()

@@ -12,9 +12,11 @@ from test_streaming import T0, _append, _trade
 from eventpipe.functions import schemas
 from eventpipe.operators.watermark import arrival_watermark
 from eventpipe.operators.windows import assign_windows, closing_times, drop_late
+from eventpipe.plans.trades import hourly_totals
 from eventpipe.sources.streams import feed_records, infer_json_schema, read_topic
 from eventpipe.sources.tables import KeyedTable
 from eventpipe.streaming import jobs, sinks, tables
+from eventpipe.streaming.bucketed import BucketedTable
 from eventpipe.streaming.exact import exact_window_changelog
 from eventpipe.streaming.runner import await_done
 
@@ -73,9 +75,10 @@ def test_trade_and_payload_quarantines(spark, paths):
 
 def test_invoices_sent_again_are_dropped_after_a_restart(spark, paths):
     archive, out, ckpt = paths("inv", "out", "ckpt")
-    run_twice(spark, archive, [invoice("1", 0), invoice("2", 1)], [invoice("1", 0, logged=500), invoice("3", 2)],
-              lambda: tables.invoice_dedup_stream(spark, archive, out, ckpt, "available_now"))
-    assert sorted(r.InvoiceNumber for r in spark.read.parquet(out).collect()) == ["1", "2", "3"]
+    run_twice(spark, archive, [invoice("1", 0, logged=7), invoice("1", 0), invoice("2", 1)], [invoice("1", 0, logged=500), invoice("3", 2)],
+              lambda: tables.invoice_dedup_stream(spark, archive, out, ckpt, trigger="available_now"))
+    got = {r.InvoiceNumber: (r.record_id, r.copies) for r in sinks.read_upserted(spark, out).collect()}
+    assert got == {"1": (1, 3), "2": (2, 1), "3": (1001, 1)}
 
 
 def test_replayed_sensor_records_are_dropped(spark, paths):
@@ -203,3 +206,65 @@ def test_inferred_schema_drives_the_files_stream(spark, paths):
     schema = infer_json_schema(spark, sample)
     await_done(jobs.invoice_files_stream(spark, src, out, ckpt, schema=schema, trigger="available_now"))
     assert [(r.City, r.ItemCode) for r in spark.read.json(out).collect()] == [("Q", "a")]
+
+
+def test_silent_sensors_are_reported_before_they_return(spark, paths):
+    archive, out, ckpt = paths("sensor", "alerts", "ckpt")
+    start = lambda: tables.sensor_silence_alerts_stream(spark, archive, out, ckpt, trigger="available_now")
+    alerts = lambda: sorted((r.sensor, (r.last_seen - T0).seconds // 60, (r.alert_at - r.last_seen).seconds // 60)
+                            for r in spark.read.parquet(out).collect())
+    # Sensor a sends nothing after minute 5; b is heard exactly 30 minutes later, which is in time.
+    _append(spark, archive, [("{}", at(m)) for m in (0, 5, 5, 10)], 0, keys=["b", "a", "a", None])
+    await_done(start())
+    _append(spark, archive, [("x", at(30)), ("x", at(35))], 1, keys=["b", None])
+    await_done(start())
+    assert alerts() == []
+    _append(spark, archive, [("x", at(36))], 2, keys=[None])
+    await_done(start())
+    assert alerts() == [("a", 5, 30)]
+    # It returns, and is silent again within one batch; b is silent until the end.
+    _append(spark, archive, [("x", at(m)) for m in (50, 90, 95)], 3, keys=["a", "a", None])
+    await_done(start())
+    await_done(start())
+    assert alerts() == [("a", 5, 30), ("a", 50, 30), ("b", 30, 30)]
+
+
+def test_hours_agree_with_their_windows_after_a_restart(spark, paths):
+    archive, log, hours, ckpt = paths("trades", "log", "hours", "ckpt")
+    batches = [[_trade(1, "BUY", 10, 1), _trade(16, "SELL", 4, 16)], [_trade(50, "BUY", 1, 50)], [_trade(47, "BUY", 2, 51), _trade(2, "BUY", 99, 52)],
+               [_trade(150, "SELL", 7, 150), _trade(58, "BUY", 50, 151)]]
+    for n, records in enumerate(batches):
+        _append(spark, archive, records, n)
+        trades = jobs._decoded(read_topic(spark, archive), schemas.TRADE)
+        await_done(sinks.write_batches(trades, exact_window_changelog(log, hourly_path=hours), "append", ckpt, trigger="available_now"))
+    got = sorted(tuple(r)[1:] for r in sinks.read_changelog(spark, hours, ["hour_start"]).drop("hour_end").collect())
+    windows = sinks.read_changelog(spark, log, ["window_start"])
+    assert got == sorted(tuple(r)[1:] for r in hourly_totals(windows).drop("hour_end").collect()) == [(0, 7, 1), (13, 4, 3)]
+
+
+def test_restated_windows_are_published_once(spark, paths):
+    (table,) = paths("published")
+    row = lambda minute, buy: (at(minute), at(minute + 15), buy, 0)
+    schema = "window_start timestamp, window_end timestamp, TotalBuy long, TotalSell long"
+    published = BucketedTable(spark, table, ["window_start"], buckets=4)
+    published.create(spark.createDataFrame([row(0, 1), row(15, 2), row(30, 3)], schema))
+    restated = spark.createDataFrame([row(15, 20), row(30, 3), row(60, 5)], schema).withColumn("late_trades", F.lit(1))
+    for _ in range(2):
+        tables.publish_restatement(published, restated)
+        assert published.version()[0] == 1
+    assert sorted(r.TotalBuy for r in published.read().collect()) == [1, 3, 5, 20]
+
+
+def test_peaks_and_notifications_as_streams(spark, paths):
+    archive, log, ckpt = paths("sensor", "peaks", "ckpt")
+    reading = lambda minute, value: (json.dumps({"CreatedTime": text(minute), "Reading": value}), at(minute))
+    run_twice(spark, archive, [reading(1, 5.0), reading(6, 8.0)], [reading(7, 6.0), reading(12, 9.0)],
+              lambda: jobs.sensor_peaks_stream(spark, archive, log, ckpt, trigger="available_now"), keys=(["a", "a"], ["a", "b"]))
+    peaks = sinks.read_changelog(spark, log, ["SensorID", "window_start"])
+    got = {(r.SensorID, (r.window_start - at(-15)).seconds // 60): r.MaxReading for r in peaks.collect()}
+    assert got == {("a", 5): 5.0, ("a", 10): 8.0, ("a", 15): 8.0, ("a", 20): 8.0, ("b", 15): 9.0, ("b", 20): 9.0, ("b", 25): 9.0}
+    archive, topic, ckpt = paths("inv", "notes", "ckpt2")
+    run_twice(spark, archive, [invoice("1", 0)], [invoice("2", 1, TotalAmount=25.0), ("[]", at(2))],
+              lambda: jobs.loyalty_stream(spark, archive, topic, ckpt, trigger="available_now"))
+    notes = {r.key: json.loads(bytes(r.value) if isinstance(r.value, bytearray) else r.value) for r in spark.read.parquet(topic).collect()}
+    assert {k: v.get("EarnedLoyaltyPoints") for k, v in notes.items()} == {"1": 2.0, "2": 5.0, None: None}
