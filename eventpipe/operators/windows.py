@@ -34,8 +34,7 @@ def window_starts(ts: Column, size: str | int, slide: str | int | None = None) -
     us = F.unix_micros(ts)
     last = us - F.pmod(us, F.lit(slide_us))
     copies = size_us // slide_us
-    return F.transform(F.sequence(F.lit(0), F.lit(copies - 1)),
-                       lambda i: F.timestamp_micros(last - i.cast("long") * F.lit(slide_us).cast("long")))
+    return F.array(*(F.timestamp_micros(last - F.lit(i * slide_us).cast("long")) for i in range(copies)))
 
 
 def assign_windows(df: DataFrame, ts: str, size: str | int, slide: str | int | None = None,

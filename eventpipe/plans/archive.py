@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventpipe.functions.decoding import decode_json, is_json_object, parse_event_time
+from eventpipe.functions.decoding import decode_feed, is_json_object, parse_event_time
 from eventpipe.operators.dedup import distinct_records
 from eventpipe.plans.invoices import millis_to_timestamp
 from eventpipe.sources.tables import FEEDS, read_feed
@@ -34,11 +34,9 @@ def feed_lag_report(spark: SparkSession, base: str) -> DataFrame:
     """Arrival lag per feed and event day: records, over 30 minutes late, early, and the largest lag."""
     parts = []
     for feed, field in TIME_FIELDS.items():
-        kind = T.LongType() if feed == "invoice_feed" else T.StringType()
-        created = decode_json(F.col("payload"), T.StructType([T.StructField(field, kind)]))[field]
-        timed = read_feed(spark, base, feed).select(
-            F.lit(feed).alias("feed"), "record_id", "partition_no", "msg_offset", "logged_at",
-            (millis_to_timestamp(created) if feed == "invoice_feed" else parse_event_time(created)).alias("ts"))
+        kind, parse = (T.LongType(), millis_to_timestamp) if feed == "invoice_feed" else (T.StringType(), parse_event_time)
+        created = decode_feed(read_feed(spark, base, feed), T.StructType([T.StructField(field, kind)]), keep=[*RECORD, "logged_at"])
+        timed = created.select(F.lit(feed).alias("feed"), *RECORD, "logged_at", parse(F.col(field)).alias("ts"))
         parts.append(distinct_records(timed.where(F.col("ts").isNotNull()), RECORD))
     rows = reduce(DataFrame.unionByName, parts)
     lag = F.floor((F.unix_micros("logged_at") - F.unix_micros("ts")) / F.lit(1_000_000)).cast("bigint")
