@@ -27,7 +27,9 @@ SHARD_SCHEMA = pa.schema([
     ("terminals", pa.binary()), ("rules", pa.binary()), ("lengths", pa.binary()), ("symbols", pa.binary())])
 SHARD_DDL = ("part int, shard int, n_tokens long, doc_ids array<long>, doc_symbols binary, "
              "terminals binary, rules binary, lengths binary, symbols binary")
-MOST_SYMBOLS = 1 << 16
+
+#: Entries of a table of frequent pairs; beyond, pairs are looked up in a sorted list.
+LARGEST_TABLE = 1 << 24
 
 
 def compress(ids: np.ndarray, last: np.ndarray, least: int = 64) -> tuple[np.ndarray, ...]:
@@ -35,61 +37,96 @@ def compress(ids: np.ndarray, last: np.ndarray, least: int = 64) -> tuple[np.nda
 
     ``last`` marks the final id of each document; no pair spans two documents.  A pair is frequent if it occurs at
     least ``least`` times.  Each pass replaces all frequent pairs; where two overlap, the more frequent one wins.
-    The passes end when no pair is frequent or all symbols are in use.
+    The passes end when no pair is frequent.
     Returns the distinct ids, the rules as pairs of symbols, the ids in each rule, the symbols, and the mark
-    for each symbol.  Symbols below the number of distinct ids stand for those, the others for rules in order.
+    for each symbol.  Symbols below the number of distinct ids stand for those, the others for rules in order.  They have
+    16 bits, or 32 in a shard that needs more than 65,536 of them.
     """
     places = np.zeros(int(ids.max(initial=0)) + 1, np.int64)
     places[ids] = 1
     terminals = np.flatnonzero(places)
     places[terminals] = np.arange(terminals.size)
-    if terminals.size > MOST_SYMBOLS:
-        raise ValueError("a shard may hold at most 65,536 distinct ids; write smaller shards")
-    symbols, last = places.astype(np.uint16)[ids], last.copy()
+    found = _replace_pairs(places, ids, last, terminals.size, least, 16) or _replace_pairs(
+        places, ids, last, terminals.size, least, 32)
+    return terminals.astype("<u4"), *found
+
+
+def _look_up(keys: np.ndarray, values: np.ndarray, lefts: np.ndarray, rights: np.ndarray, bits: int, symbols: int) -> np.ndarray:
+    """The value of each pair that is among the sorted ``keys``, and -1 for the others."""
+    first, second = (keys >> keys.dtype.type(bits)).astype(np.int64), (keys & keys.dtype.type((1 << bits) - 1)).astype(np.int64)
+    rows, columns = np.zeros((2, symbols), np.int32)
+    for numbers, used in ((rows, first), (columns, second)):
+        numbers[used] = 1
+        numbers[numbers > 0] = np.arange(1, np.count_nonzero(numbers) + 1)
+    width = int(columns.max()) + 1
+    if (int(rows.max()) + 1) * width > LARGEST_TABLE:
+        pairs = lefts.astype(keys.dtype) << keys.dtype.type(bits) | rights
+        found = np.minimum(np.searchsorted(keys, pairs), keys.size - 1)
+        return np.where(keys[found] == pairs, values[found], -1)
+    rows *= width
+    table = np.full(int(rows.max()) + width, -1, np.int32)
+    table[rows[first] + columns[second]] = values
+    return table[rows[lefts] + columns[rights]]
+
+
+def _replace_pairs(places: np.ndarray, ids: np.ndarray, last: np.ndarray, terminals: int, least: int,
+                   bits: int) -> tuple[np.ndarray, ...] | None:
+    """The passes of :func:`compress` with symbols of ``bits``; None if these are too few for all symbols.
+
+    After the first pass only places are counted again whose pair holds a symbol put in by the pass before, and those of
+    frequent pairs that had to give way: no other pair can have become frequent.
+    """
+    most, narrow, wide = 1 << bits, np.dtype(f"<u{bits // 8}"), np.dtype(f"<u{bits // 4}")
+    if terminals > most:
+        return None
+    symbols, last = places.astype(narrow)[ids], last.copy()
     rules: dict[int, int] = {}
-    lengths = [1] * terminals.size
-    while symbols.size > 1:
-        pairs = symbols[:-1].astype(np.uint32) << np.uint32(16) | symbols[1:]
-        ordered = np.sort(pairs[~last[:-1]])
-        first = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]]) if ordered.size else np.zeros(0, int)
+    lengths = [1] * terminals
+    where = np.flatnonzero(~last[:-1])
+    while where.size:
+        lefts, rights = symbols[where], symbols[where + 1]
+        pairs = lefts.astype(wide) << wide.type(bits) | rights
+        ordered = np.sort(pairs)
+        first = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
         counts = np.diff(np.r_[first, ordered.size])
-        keys = ordered[first[counts >= least]]
-        counts = counts[counts >= least]
-        room = MOST_SYMBOLS - terminals.size - len(rules)
-        chosen = np.argsort(-counts, kind="stable")
-        fresh = np.array([int(k) not in rules for k in keys[chosen]], dtype=bool)
-        chosen = chosen[~fresh | (np.cumsum(fresh) <= room)]
-        if not chosen.size:
+        keys, counts = ordered[first[counts >= least]], counts[counts >= least]
+        if not keys.size:
             break
-        rank = np.full(keys.size, keys.size, dtype=np.int64)
-        rank[chosen] = np.arange(chosen.size)
-        left, right = np.zeros(MOST_SYMBOLS, bool), np.zeros(MOST_SYMBOLS, bool)
-        left[keys >> 16], right[keys & 0xFFFF] = True, True
-        at = np.flatnonzero(left[symbols[:-1]] & right[symbols[1:]] & ~last[:-1])
-        found = np.minimum(np.searchsorted(keys, pairs[at]), keys.size - 1)
-        own = np.where(keys[found] == pairs[at], rank[found], keys.size)
-        at, own = at[own < keys.size], own[own < keys.size]
+        order = np.argsort(-counts, kind="stable")
+        rank = np.empty(keys.size, np.int32)
+        rank[order] = np.arange(keys.size)
+        own = _look_up(keys, rank, lefts, rights, bits, terminals + len(rules))
+        frequent = np.flatnonzero(own >= 0)
+        at, own = where[frequent], own[frequent]
         touching = np.diff(at) == 1
         before = np.r_[keys.size, np.where(touching, own[:-1], keys.size)]
         after = np.r_[np.where(touching, own[1:], keys.size), keys.size]
         # Of a run of one pair, such as the same id many times, every second place is replaced.
-        begins = np.maximum.accumulate(np.where(own != before, np.arange(own.size), 0))
-        keep = (own <= before) & (own <= after) & ((np.arange(own.size) - begins) % 2 == 0)
-        at, own = at[keep], own[keep]
-        numbers = np.zeros(chosen.size, dtype=np.uint16)
+        starts = np.maximum.accumulate(np.where(own != before, np.arange(own.size), 0))
+        keep = (own <= before) & (own <= after) & ((np.arange(own.size) - starts) % 2 == 0)
+        gone, waiting, own = at[keep], at[~keep], own[keep]
+        numbers = np.zeros(keys.size, np.int64)
         for r in np.unique(own).tolist():
-            key = int(keys[chosen[r]])
+            key = int(keys[order[r]])
             if key not in rules:
-                rules[key] = terminals.size + len(rules)
-                lengths.append(lengths[key >> 16] + lengths[key & 0xFFFF])
+                rules[key] = terminals + len(rules)
+                lengths.append(lengths[key >> bits] + lengths[key & most - 1])
             numbers[r] = rules[key]
-        symbols[at] = numbers[own]
-        last[at] = last[at + 1]
+        if terminals + len(rules) > most:
+            return None
+        symbols[gone] = numbers[own]
+        last[gone] = last[gone + 1]
         stay = np.ones(symbols.size, bool)
-        stay[at + 1] = False
+        stay[gone + 1] = False
+        waiting = waiting[stay[waiting]]
         symbols, last = symbols[stay], last[stay]
-    return (terminals.astype("<u4"), np.array(list(rules), dtype="<u4"), np.array(lengths, dtype="<u4"),
-            symbols.astype("<u2"), last)
+        fresh = np.zeros(terminals + len(rules), bool)
+        fresh[numbers[own]] = True
+        again = fresh[symbols]
+        again[:-1] |= again[1:]
+        again[waiting - np.searchsorted(gone + 1, waiting)] = True
+        where = np.flatnonzero(again[:-1] & ~last[:-1])
+    return np.array(list(rules), wide), np.array(lengths, "<u4"), symbols, last
 
 
 class Shard:
@@ -97,16 +134,17 @@ class Shard:
 
     def __init__(self, row: dict):
         terminals = np.frombuffer(row["terminals"], "<u4")
-        rules = np.frombuffer(row["rules"], "<u4")
-        self.lengths = np.frombuffer(row["lengths"], "<u4").astype(np.int64)
-        self.symbols = np.frombuffer(row["symbols"], "<u2")
         self.doc_symbols = np.frombuffer(row["doc_symbols"], "<u4")
+        width = len(row["symbols"]) // int(self.doc_symbols[-1])
+        rules = np.frombuffer(row["rules"], f"<u{2 * width}")
+        self.lengths = np.frombuffer(row["lengths"], "<u4").astype(np.int64)
+        self.symbols = np.frombuffer(row["symbols"], f"<u{width}")
         self.at = np.cumsum(self.lengths) - self.lengths
         self.texts = np.empty(int(self.lengths.sum()), dtype="<u4")
         self.texts[:terminals.size] = terminals
         at, size = self.at.tolist(), self.lengths.tolist()
         for n, pair in enumerate(rules.tolist(), terminals.size):
-            a, b, to = pair >> 16, pair & 0xFFFF, at[n]
+            a, b, to = pair >> 8 * width, pair & (1 << 8 * width) - 1, at[n]
             self.texts[to:to + size[a]] = self.texts[at[a]:at[a] + size[a]]
             self.texts[to + size[a]:to + size[n]] = self.texts[at[b]:at[b] + size[b]]
 
