@@ -77,7 +77,7 @@ class Benchmark:
         return at[some], item[some], apart[some]
 
     def leaks(self, text: str | None, least: float) -> list[tuple[int, int, int, float]]:
-        """Item id, start, end and similarity of a window of the whole text for each item that it holds."""
+        """Item id, start, end and similarity of each passage of an item in the whole text; those of one item don't overlap."""
         if not self.ids or not text:
             return []
         lower = text.lower()
@@ -99,7 +99,7 @@ class Benchmark:
         starts, ends = np.unique(np.stack([starts, ends]), axis=1)
 
         shingles = _shingles(words)
-        best: dict[int, tuple[int, int, float]] = {}
+        best: dict[int, list[tuple[int, int, float]]] = {}
         for part in range(0, starts.size, 1024):
             s, e = starts[part:part + 1024], ends[part:part + 1024]
             low = int(s.min())
@@ -109,15 +109,16 @@ class Benchmark:
             at, items, apart = self.within(np.packbits(over, axis=1).view(">u8").ravel().astype(np.uint64))
             for k in np.argsort(apart, kind="stable").tolist():
                 item, a, b = int(items[k]), int(s[at[k]]), int(e[at[k]])
-                if item not in best:
+                if all(b + WORDS - 1 <= start or end <= a for start, end, _ in best.get(item, ())):
                     found = similarity(Counter(shingles[a:b]), self.shingles[item])
                     if found >= least:
-                        best[item] = (a, b + WORDS - 1, found)
+                        best.setdefault(item, []).append((a, b + WORDS - 1, found))
         if not best:
             return []
         # Lower case may change a text's length, so positions are taken from the text itself where they can be.
         spans = [m.span() for m in WORD.finditer(text if len(lower) == len(text) else lower)]
-        return [(self.ids[item], spans[a][0], spans[b - 1][1], found) for item, (a, b, found) in sorted(best.items())]
+        return [(self.ids[item], spans[a][0], spans[b - 1][1], found)
+                for item, passages in sorted(best.items()) for a, b, found in sorted(passages)]
 
 
 def benchmark_slices(items: DataFrame, size: int = 5_000) -> Iterator[Benchmark]:
@@ -128,7 +129,7 @@ def benchmark_slices(items: DataFrame, size: int = 5_000) -> Iterator[Benchmark]
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, least: float = 0.8) -> DataFrame:
-    """``doc_id``, ``item_id``, ``start``, ``end`` and ``similarity`` for each item that a document holds.
+    """``doc_id``, ``item_id``, ``start``, ``end`` and ``similarity`` for each passage of an item in a document.
 
     Texts are compared by runs of five words, without case and punctuation.  Positions count code points.  An item of fewer
     than five words, or a null one, matches nothing; repeated items are found each.  Other columns are ignored.

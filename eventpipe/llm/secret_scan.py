@@ -26,9 +26,9 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
                     re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
-#: Words near which every long string is measured, and within how many characters of the same line the string begins.
+#: Words near which every long string is measured, and within how many characters the string begins, on that line or the next.
 SENSITIVE = re.compile(r"passw|passphrase|pwd|secret|token|credential|private|signature|api.?key|auth", re.ASCII | re.IGNORECASE)
-REACH = 40
+REACH = 100
 #: Where a string can begin: after white space, a quote, a bracket, or the sign of an assignment.
 BEGIN = re.compile(r"""(?:(?<![!-~])|(?<=["'])(?![,}\]])|(?<=[=:(<]))(?=[!#-&*-9;?-~])""")
 #: A name with the sign that assigns a value to it, as in settings, JSON and the query of a URL.
@@ -38,6 +38,8 @@ STRING = re.compile(r"""(?<=")[!#-~]{16,}+(?=")|(?<=')[!-&(-~]{16,}+(?=')"""
                     r"""|(?:(?!&[A-Za-z_.-]{2,}+=|@(?:localhost|[a-z0-9-]++(?:\.[a-z0-9-]++)+)[:/]|"(?:[],;)}>]|(?![!-~])))"""
                     r"""[!-&*-;=?-~]){16,}+""")
 PART = re.compile(r"""[^=:&?"',;@]{16,}""")
+#: A line that is one string, such as those of a key file, of which the last may be short.
+LINE = re.compile(r"[\x20\x09]*([!-~]{8,}+)\r?(?=\n|\Z)")
 #: Identifiers and values that often stand in code and settings; they prime the compressor.
 IDENTIFIERS = """access_token refresh_token client_secret client_id secret_key private_key public_key api_key api_token
 auth_token authorization authentication bearer basic password passphrase username user_name email address localhost
@@ -69,8 +71,10 @@ def strings_near_words(text: str) -> Iterator[tuple[int, int]]:
     """Start and end of each long string that begins within reach of a sensitive word; none overlap."""
     at = 0
     for word in SENSITIVE.finditer(text):
-        line_end = text.find("\n", word.end(), word.end() + REACH + 2)
-        last = word.end() + REACH + 2 if line_end < 0 else line_end
+        last = word.end() + REACH + 2
+        line_end = text.find("\n", word.end(), last)
+        if line_end >= 0 and (next_end := text.find("\n", line_end + 1, last)) >= 0:
+            last = next_end
         for begin in BEGIN.finditer(text, max(at, word.end()), last):
             if begin.start() < at:
                 continue
@@ -123,8 +127,15 @@ def secrets_in(text: str | None, identifiers: str = IDENTIFIERS) -> list[tuple[s
             return True
         return False
 
+    lines_end = 0
     for start, end in strings_near_words(text):
-        if not covered(start, end) and not measure(start, end):
+        if start < lines_end:
+            continue
+        if not covered(start, end) and measure(start, end):
+            # A secret may go on over lines that hold nothing else.
+            while text[end:end + 1] == "\n" and (line := LINE.match(text, end + 1)) and measure(*line.span(1)):
+                lines_end = end = line.end(1)
+        elif not covered(start, end):
             for part in PART.finditer(text, start, end):
                 if part.span() != (start, end) and not covered(*part.span()):
                     measure(*part.span())
