@@ -41,8 +41,9 @@ def is_json_object(payload: Column) -> Column:
     return F.transform(F.array(_parse(payload, T.StructType([]))), _is_whole)[0]
 
 
-def decode_json(payload: Column, schema: T.StructType) -> Column:
-    """The payload as a struct of ``schema``; null when it is not one JSON object."""
+def decode_json(payload: Column, schema: T.StructType | str) -> Column:
+    """The payload as a struct of ``schema``, which may be a DDL text; null when it is not one JSON object."""
+    schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return F.transform(F.array(_parse(payload, schema)), lambda docs: F.when(_is_whole(docs), _fields(docs, schema)))[0]
 
 
