@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventpipe.operators.windows import parse_duration
+from eventpipe.operators.windows import parse_duration, tumbling_start
 from eventpipe.session import checkpoint_root
 
 
@@ -81,3 +81,21 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     checkpoint_root(df.sparkSession)
     kept = df.checkpoint(eager=True)
     return F.broadcast(kept) if kept.count() <= max_rows else kept
+
+
+def timely_windows(df: DataFrame, ts: str, closings: DataFrame, size: str | int, slide: str | int,
+                   arrival: str = "logged_at", out: str = "window_ends") -> DataFrame:
+    """Add ``out``: the ends of the windows that hold a row and were open when it arrived, earliest first.
+
+    ``closings`` come from :func:`~eventpipe.operators.windows.closing_times`.  Rows aren't copied to their windows, so
+    those with equal ``out`` can be aggregated before they are.  Rows without a time are dropped, and rows that are late
+    for all of their windows get an empty list.
+    """
+    step, length = parse_duration(slide), parse_duration(size)
+    slots = F.array(*(F.col("window_end") - F.make_dt_interval(secs=F.lit(s)) for s in range(step, length + 1, step)))
+    by_slot = closings.select(F.explode(slots).alias("_slot"), "window_end", "closed_at").groupBy("_slot").agg(
+        F.sort_array(F.collect_list(F.struct("window_end", "closed_at"))).alias("_windows"))
+    rows = df.where(F.col(ts).isNotNull()).withColumn("_slot", tumbling_start(F.col(ts), step))
+    is_open = lambda w: w.closed_at.isNull() | (F.col(arrival) <= w.closed_at)
+    return rows.join(broadcast_if_small(by_slot), "_slot").withColumn(
+        out, F.transform(F.filter("_windows", is_open), lambda w: w.window_end)).drop("_slot", "_windows")

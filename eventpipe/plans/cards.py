@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventpipe.operators.ranking import top_n_per_group
+from eventpipe.operators.recommend import recommend_items
 from eventpipe.operators.windows import parse_duration
 from eventpipe.plans import feeds
 from eventpipe.plans.invoices import REWARD_RATE, deduplicated, millis_to_timestamp, reward_points
@@ -36,27 +36,14 @@ def card_cohort_retention(spark: SparkSession, base: str) -> DataFrame:
 def card_product_recommendations(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
     """Per card the ``n`` products it hasn't bought that are most like those it has.
 
-    Two products are alike when many of the cards that bought one bought the other (cosine similarity).  The table
-    of similarities grows with the catalogue, not with the number of cards.
+    Two products are alike when many of the cards that bought one bought the other (cosine similarity).
     """
-    item = F.explode(F.transform("InvoiceLineItems", lambda it: it["ItemCode"])).alias("ItemCode")
+    item = F.explode(F.transform("InvoiceLineItems", lambda it: it["ItemCode"])).alias("item")
     bought = deduplicated(spark, base, "CustomerCardNo", "InvoiceLineItems").where(
-        F.col("CustomerCardNo").isNotNull()).select("CustomerCardNo", item).where(
-        F.col("ItemCode").isNotNull()).distinct()
-    buyers = bought.groupBy("ItemCode").agg(F.count("*").alias("buyers"))
-    other = bought.select("CustomerCardNo", F.col("ItemCode").alias("other"))
-    both = bought.join(other, "CustomerCardNo").where(F.col("ItemCode") < F.col("other")).groupBy(
-        "ItemCode", "other").agg(F.count("*").alias("both"))
-    sizes = buyers.select(F.col("ItemCode").alias("other"), F.col("buyers").alias("other_buyers"))
-    alike = both.join(buyers, "ItemCode").join(sizes, "other").select(
-        "ItemCode", "other", (F.col("both") / F.sqrt(F.col("buyers") * F.col("other_buyers"))).alias("likeness"))
-    ways = F.inline(F.array(F.struct(F.col("ItemCode").alias("have"), F.col("other").alias("ItemCode"), "likeness"),
-                            F.struct(F.col("other").alias("have"), "ItemCode", "likeness")))
-    scored = bought.withColumnRenamed("ItemCode", "have").join(alike.select(ways), "have").groupBy(
-        "CustomerCardNo", "ItemCode").agg(F.round(F.sum("likeness"), 6).alias("score"))
-    new = scored.where(F.col("score") > 0).join(bought, ["CustomerCardNo", "ItemCode"], "left_anti")
-    top = top_n_per_group(new, ["CustomerCardNo"], [F.col("score").desc(), F.col("ItemCode").asc()], n)
-    return top.select("CustomerCardNo", "rank", "ItemCode", "score")
+        F.col("CustomerCardNo").isNotNull()).select(F.col("CustomerCardNo").alias("buyer"), item).where(
+        F.col("item").isNotNull()).distinct()
+    top = recommend_items(bought, n)
+    return top.select(F.col("buyer").alias("CustomerCardNo"), "rank", F.col("item").alias("ItemCode"), "score")
 
 
 def misuse_alerts(invoices: DataFrame, within: str = "60 minutes") -> DataFrame:

@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from eventpipe.operators.baselines import trailing_stats
 from eventpipe.operators.cusum import resetting_sums
 from eventpipe.operators.dedup import distinct_records
-from eventpipe.operators.joins import broadcast_if_small
+from eventpipe.operators.joins import timely_windows
 from eventpipe.operators.running import neighbour_values, running_aggregates, time_chunk
 from eventpipe.operators.sessions import runs_where
 from eventpipe.operators.sketches import approx_quantiles
 from eventpipe.operators.smoothing import ewma
 from eventpipe.operators.upsert import latest_per_key
 from eventpipe.operators.watermark import MICROS, arrival_watermark, is_late
-from eventpipe.operators.windows import assign_windows, closing_times, drop_late, parse_duration, tumbling_start
+from eventpipe.operators.windows import assign_windows, closing_times, parse_duration, tumbling_start
 from eventpipe.plans import feeds
-from eventpipe.session import checkpoint_root
+from eventpipe.session import checkpoint_root, scratch_path
 from eventpipe.sources.tables import read_feed
 
 SIZE, SLIDE, DELAY = "15 minutes", "5 minutes", 1800
@@ -58,9 +58,15 @@ def sensor_peaks(spark: SparkSession, base: str) -> DataFrame:
 
     A pair is late when its window ended 30 minutes or more before the greatest event time logged earlier.
     """
-    readings = feeds.sensors(spark, base)
-    closings = broadcast_if_small(closing_times(readings, "event_time", SIZE, SLIDE, DELAY))
-    return _peaks(drop_late(assign_windows(readings, "event_time", SIZE, SLIDE), closings))
+    path = scratch_path(spark, "readings")
+    feeds.sensors(spark, base).select("msg_key", "event_time", "Reading", "logged_at").where(
+        F.col("event_time").isNotNull()).write.parquet(path)
+    readings = spark.read.parquet(path)
+    timely = timely_windows(readings, "event_time", closing_times(readings, "event_time", SIZE, SLIDE, DELAY), SIZE, SLIDE)
+    # The peak of readings with the same windows first, so that fewer rows are copied to the windows.
+    peaks = timely.groupBy("msg_key", "window_ends").agg(F.max("Reading").alias("Reading"))
+    ends = peaks.select("msg_key", "Reading", F.explode("window_ends").alias("window_end"))
+    return _peaks(ends.withColumn("window_start", F.col("window_end") - F.expr(f"INTERVAL {SIZE}")))
 
 
 def sensor_peaks_batch_parity(spark: SparkSession, base: str) -> DataFrame:

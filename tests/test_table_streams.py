@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from test_streaming import T0, _append, _trade
 
 from eventpipe.functions import schemas
+from eventpipe.operators.joins import timely_windows
 from eventpipe.operators.watermark import arrival_watermark
 from eventpipe.operators.windows import assign_windows, closing_times, drop_late
 from eventpipe.plans.trades import hourly_totals
@@ -176,11 +177,14 @@ def test_window_closing_agrees_with_the_arrival_watermark(spark):
     df = spark.createDataFrame([(i, None if m is None else at(m), at(a)) for i, (m, a) in enumerate(minutes)],
                                "id int, event_time timestamp, logged_at timestamp")
     pairs = assign_windows(df, "event_time", "15 minutes", "5 minutes")
-    kept = drop_late(pairs, closing_times(df, "event_time", "15 minutes", "5 minutes", "30 minutes"))
+    closings = closing_times(df, "event_time", "15 minutes", "5 minutes", "30 minutes")
+    kept = drop_late(pairs, closings)
+    listed = timely_windows(df, "event_time", closings, "15 minutes", "5 minutes")
     marked = assign_windows(arrival_watermark(df, "event_time"), "event_time", "15 minutes", "5 minutes")
     want = marked.where(F.col("watermark").isNull() | (F.col("window_end") > F.col("watermark")))
     pick = lambda d: sorted((r.id, r.window_end) for r in d.collect())
     assert pick(kept) == pick(want) and len(pick(kept)) < pairs.count()
+    assert pick(listed.select("id", F.explode("window_ends").alias("window_end"))) == pick(want)
 
 
 def test_keyed_store_gets_only_newer_logins(spark, paths):
