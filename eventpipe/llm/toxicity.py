@@ -1,9 +1,9 @@
 """Toxicity by a bidirectional gated recurrent network with attention, in numpy.
 
-A word enters the network as the sum of learned vectors for the word itself and for the characters it begins with, so that
-inflected and unseen forms of a word stem are recognised.  Two gated recurrent passes read a window of words
-in both directions, attention weighs the words, and a logistic unit scores the window.  Windows overlap by half and
-cover the whole text; a document is as toxic as its most toxic window.
+A word enters the network as the sum of learned vectors for the word itself, for the characters it begins with, and for every
+four characters in it, so that inflected, compound and unseen forms of a word are recognised.  Two gated recurrent passes read
+a window of words in both directions, attention weighs the words, and a logistic unit scores the window.  Windows overlap by
+half and cover the whole text; a document is as toxic as its most toxic window.
 """
 
 from __future__ import annotations
@@ -22,7 +22,8 @@ from eventpipe.llm.labelled import held_out, training_texts
 from eventpipe.sources.tables import read_table
 
 WORD = re.compile(r"\w+")
-BEGINNINGS = range(2, 8)
+#: Characters of a word's beginnings, and of the pieces inside it.
+BEGINNINGS, PIECE = range(2, 8), 4
 ROWS = 1 << 15
 INPUT, HIDDEN, WINDOW = 12, 8, 48
 #: At most this many documents of each class are learned from.
@@ -31,8 +32,10 @@ MOST_WORDS = 200_000
 
 
 def features(word: str) -> list[int]:
-    """Rows of the vectors that make up a word: the word's own, and one for each beginning."""
-    return [zlib.crc32(p.encode()) % (ROWS - 1) + 1 for p in (f"={word}", *(word[:n] for n in BEGINNINGS if n <= len(word)))]
+    """Rows of the vectors that make up a word: the word's own, and one for each distinct beginning and piece."""
+    beginnings = (f"<{word}>"[:n + 1] for n in BEGINNINGS if n <= len(word))
+    pieces = (f"{word}>"[i:i + PIECE] for i in range(len(word) + 2 - PIECE))
+    return [zlib.crc32(p.encode()) % (ROWS - 1) + 1 for p in dict.fromkeys((f"={word}", *beginnings, *pieces))]
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -203,7 +206,7 @@ def fit(texts: list[str], y: np.ndarray, rounds: int = 4, epochs: int = 2, rate:
     """A model of ``y`` (0 or 1), from documents of which only some windows may show the label.
 
     Each round takes every document's most toxic window under the model so far, and learns the document's label from it.
-    One component of the vectors starts from the log ratio of the classes, which also picks the first windows.
+    The first windows are those with the highest log ratio of the classes.
     """
     model, words = ToxicityModel(), Vocabulary(texts)
     some = [i for i, t in enumerate(words.texts) if t.size]
@@ -216,7 +219,6 @@ def fit(texts: list[str], y: np.ndarray, rounds: int = 4, epochs: int = 2, rate:
     for own, label in zip(numbers, y.astype(int), strict=True):
         counts[label, np.unique(words.rows(np.unique(own))[0])] += 1
     ratio = np.log(counts[1] / (y.sum() + 4)) - np.log(counts[0] / ((1 - y).sum() + 4))
-    model.p["vectors"][:, 0] = np.clip(ratio, -1, 4) / 4
     model.p["vectors"][0] = 0
     ratio[0] = 0
     worst = np.maximum(np.maximum.reduceat(ratio[words.flat], words.starts), 0)
