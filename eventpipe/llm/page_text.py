@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from eventpipe.session import scratch_path
 from eventpipe.sources.tables import read_table
 
+#: A quoted value may hold any sign, but only a quote with white space or the tag's end behind its partner begins one.
 MARKUP = re.compile(r"""<!--.*?(?:-->|$)|<!\[CDATA\[.*?(?:\]\]>|$)|<[!?][^>]*>"""
-                    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.DOTALL)
+                    r"""|<(/?)([a-zA-Z][^\s/>]*)((?>"[^"]*"(?=[\s/>])|'[^']*'(?=[\s/>])|[^>])*+)>""", re.DOTALL)
 ATTRIBUTES = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 #: Elements whose text is never shown as part of the page's text.
 UNSHOWN = frozenset("script style head noscript template iframe object svg math canvas audio video textarea select title".split())
