@@ -198,8 +198,24 @@ def places_in(shape: tuple, pivot: tuple) -> list[int]:
     return out
 
 
+def titled(shape: tuple, at: int, varying: dict[int, int]) -> bool:
+    """Whether an element whose place is ``at`` holds a main heading with varying text."""
+    if shape[0].split(".")[0] == "h1":
+        return any(varying.get(n, 0) for n in range(at, at + size_of(shape)))
+    at += 1
+    for child in shape[1:]:
+        if titled(child, at, varying):
+            return True
+        at += size_of(child)
+    return False
+
+
 def content_place(pivot: tuple, varying: dict[int, int]) -> tuple[int, int]:
-    """First and last place of the innermost element that holds nearly all varying text together with its headings."""
+    """First and last place of the innermost element that holds nearly all varying text together with its headings.
+
+    An element with the only main heading of those around it needs just half of the text: articles can be shorter than the
+    menus and notices of their pages.  Text is never parted from the main heading.
+    """
     at, own = 0, pivot
     while own[0].split(".")[0] not in ("article", "main"):
         starts, next_at = [], at + 1
@@ -207,11 +223,13 @@ def content_place(pivot: tuple, varying: dict[int, int]) -> tuple[int, int]:
             starts.append((next_at, child))
             next_at += size_of(child)
         held = [sum(varying.get(n, 0) for n in range(s, s + size_of(c))) for s, c in starts]
-        if not held or max(held) < 0.9 * (sum(held) + varying.get(at, 0)):
+        titles = [k for k, (s, c) in enumerate(starts) if titled(c, s, varying)]
+        if not held or max(held) < (0.5 if len(titles) == 1 else 0.9) * (sum(held) + varying.get(at, 0)):
             break
-        inner = starts[held.index(max(held))]
+        chosen = held.index(max(held))
+        inner = starts[chosen]
         headed = any(h and c[0].split(".")[0] in HEADINGS for h, (_, c) in zip(held, starts, strict=True))
-        if headed or len(inner[1]) == 1:
+        if headed or len(inner[1]) == 1 or titles and chosen not in titles:
             break
         at, own = inner
     return at, at + size_of(own) - 1
