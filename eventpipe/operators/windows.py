@@ -9,6 +9,8 @@ absorbs hot windows and hot keys before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,6 +53,59 @@ def tumbling_start(ts: Column, size: str | int) -> Column:
     return F.timestamp_micros(us - F.pmod(us, F.lit(size_us)))
 
 
+def sliding_peaks(df: DataFrame, keys: list[str], ts: str, value: str, size: str | int, slide: str | int,
+                  counts: Callable[[Column], Column] | None = None, out: str = "peak") -> DataFrame:
+    """The greatest ``value`` of each key in each sliding window that holds a row of it; null if all values there are.
+
+    ``counts`` gets the end of a window and tells whether a row counts for it; without it, all do.  A window may have up to
+    32 slides.
+
+    Rows aren't copied to their windows, as a table of all windows takes several times the memory of the rows.  They are
+    aggregated by key and block, a period as long as a window.  A window is the end of one block and the beginning of the
+    next, so what remains is to compare each block with the one after it.
+    """
+    step, length = parse_duration(slide) * MICROS, parse_duration(size) * MICROS
+    n = length // step
+    if length % step or n > 32:
+        raise ValueError("window size must be a multiple of the slide, at most 32 times as long")
+    shifts = range(1 - n, n)  # of the windows that overlap a block, in slides from its start
+    bit = {i: 1 << (i + n - 1) for i in shifts}
+    at, block = F.unix_micros(ts), F.col("_block")
+    start = lambda i: block + F.lit(i * step)
+    end = lambda i: F.timestamp_micros(start(i) + F.lit(length))
+
+    def held(i: int) -> Column:
+        inside = F.col("_slot").between(i, i + n - 1)
+        return F.when(inside & counts(end(i)) if counts else inside, F.lit(bit[i])).otherwise(F.lit(0)).cast("long")
+
+    rows = df.where(F.col(ts).isNotNull()).withColumns({
+        "_block": at - F.pmod(at, F.lit(length)), "_slot": F.floor(F.pmod(at, F.lit(length)) / F.lit(step))})
+    rows = rows.select(*keys, "_block", F.col(value).alias("_value"), sum((held(i) for i in shifts), F.lit(0)).alias("_held"))
+    has = lambda held, i: held.bitwiseAND(F.lit(bit[i])) != 0
+    blocks = rows.groupBy(*keys, "_block").agg(
+        F.bit_or("_held").alias("_held"),
+        *(F.max(F.when(has(F.col("_held"), i), F.col("_value"))).alias(f"_peak{i}") for i in shifts))
+
+    # A key has one row per block by now, however busy it is.
+    order = Window.partitionBy(*keys).orderBy("_block")
+    near = blocks.withColumns({
+        "_follows": F.coalesce(F.lag("_block").over(order) == block - F.lit(length), F.lit(False)),
+        "_precedes": F.coalesce(F.lead("_block").over(order) == block + F.lit(length), F.lit(False)),
+        "_next_held": F.lead("_held").over(order), **{f"_next{i}": F.lead(f"_peak{i}").over(order) for i in range(1 - n, 0)}})
+
+    def window(i: int) -> Column:
+        exists, peak = has(F.col("_held"), i), F.col(f"_peak{i}")
+        if i < 0:  # begins in the block before, which has it unless that block is missing
+            exists = exists & ~F.col("_follows")
+        elif i > 0:
+            exists = exists | (F.col("_precedes") & has(F.col("_next_held"), i - n))
+            peak = F.greatest(peak, F.when(F.col("_precedes"), F.col(f"_next{i - n}")))
+        return F.struct(exists.alias("_exists"), F.timestamp_micros(start(i)).alias("window_start"),
+                        end(i).alias("window_end"), peak.alias(out))
+
+    return near.select(*keys, F.inline(F.array(*(window(i) for i in shifts)))).where("_exists").drop("_exists")
+
+
 def labelled_sums(category: Column, amount: Column, labels: dict[str, str]) -> list[Column]:
     """One sum per label: the amount where ``category`` equals the label exactly, else 0.
 

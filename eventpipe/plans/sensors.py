@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventpipe.operators.baselines import trailing_stats
@@ -15,7 +17,8 @@ from eventpipe.operators.sketches import approx_quantiles
 from eventpipe.operators.smoothing import ewma
 from eventpipe.operators.upsert import latest_per_key
 from eventpipe.operators.watermark import MICROS, arrival_watermark, is_late
-from eventpipe.operators.windows import assign_windows, closing_times, parse_duration, tumbling_start
+from eventpipe.operators.windows import (
+    assign_windows, closing_times, parse_duration, sliding_peaks, tumbling_start)
 from eventpipe.plans import feeds
 from eventpipe.session import checkpoint_root, scratch_path
 from eventpipe.sources.tables import read_feed
@@ -47,10 +50,10 @@ def _readings(spark: SparkSession, base: str) -> DataFrame:
         F.col("msg_key").isNotNull() & F.col("event_time").isNotNull() & F.col("Reading").isNotNull())
 
 
-def _peaks(pairs: DataFrame) -> DataFrame:
-    """The greatest reading per sensor and window of (record, window) pairs."""
-    return (pairs.groupBy(F.col("msg_key").alias("SensorID"), "window_start", "window_end")
-            .agg(F.max("Reading").alias("MaxReading")))
+def _peaks(rows: DataFrame, counts: Callable[[Column], Column] | None = None) -> DataFrame:
+    """The greatest reading per sensor and window; see :func:`sliding_peaks` for ``counts``."""
+    return sliding_peaks(rows, ["msg_key"], "event_time", "Reading", SIZE, SLIDE, counts, out="MaxReading").withColumnRenamed(
+        "msg_key", "SensorID")
 
 
 def sensor_peaks(spark: SparkSession, base: str) -> DataFrame:
@@ -63,10 +66,7 @@ def sensor_peaks(spark: SparkSession, base: str) -> DataFrame:
         F.col("event_time").isNotNull()).write.parquet(path)
     readings = spark.read.parquet(path)
     timely = timely_windows(readings, "event_time", closing_times(readings, "event_time", SIZE, SLIDE, DELAY), SIZE, SLIDE)
-    # The peak of readings with the same windows first, so that fewer rows are copied to the windows.
-    peaks = timely.groupBy("msg_key", "window_ends").agg(F.max("Reading").alias("Reading"))
-    ends = peaks.select("msg_key", "Reading", F.explode("window_ends").alias("window_end"))
-    return _peaks(ends.withColumn("window_start", F.col("window_end") - F.expr(f"INTERVAL {SIZE}")))
+    return _peaks(timely, lambda end: F.array_contains("window_ends", end))
 
 
 def sensor_peaks_batch_parity(spark: SparkSession, base: str) -> DataFrame:
@@ -74,7 +74,8 @@ def sensor_peaks_batch_parity(spark: SparkSession, base: str) -> DataFrame:
     # The peak of each slide first, so that fewer rows are copied to the windows.
     slots = feeds.sensors(spark, base).where(F.col("event_time").isNotNull()).groupBy(
         "msg_key", tumbling_start(F.col("event_time"), SLIDE).alias("slot")).agg(F.max("Reading").alias("Reading"))
-    return _peaks(assign_windows(slots, "slot", SIZE, SLIDE))
+    return assign_windows(slots, "slot", SIZE, SLIDE).groupBy(
+        F.col("msg_key").alias("SensorID"), "window_start", "window_end").agg(F.max("Reading").alias("MaxReading"))
 
 
 def late_sensor_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -184,8 +185,7 @@ def sensor_peaks_native_watermark(spark: SparkSession, base: str, trigger: str =
     marks = seen.select("batch", F.greatest(
         F.max("seen").over(earlier) - F.make_dt_interval(secs=F.lit(DELAY)),
         F.timestamp_seconds(F.lit(0))).alias("watermark"))
-    pairs = assign_windows(readings.join(marks, "batch"), "event_time", SIZE, SLIDE)
-    return _peaks(pairs.where(~is_late(F.col("window_end"), F.col("watermark"))))
+    return _peaks(readings.join(marks, "batch"), lambda end: ~is_late(end, F.col("watermark")))
 
 
 def sensor_regular_series(spark: SparkSession, base: str, step: str = "15 minutes",

@@ -73,6 +73,18 @@ def test_payloads_are_not_shuffled(spark, data_root):
         assert moved and not any("payload" in line or "InvoiceLineItems" in line for line in moved)
 
 
+@pytest.mark.parametrize("job", [sensors.sensor_peaks, sensors.sensor_peaks_native_watermark])
+def test_peaks_keep_no_table_of_all_windows(spark, workdir, job):
+    schema = "record_id long, partition_no int, msg_offset long, msg_key string, payload string, logged_at timestamp"
+    spark.createDataFrame([(1, 0, 1, "SET1", f'{{"CreatedTime":"{START}","Reading":20.5}}', START)], schema).write.parquet(
+        f"{workdir}/sensor_feed.parquet")
+    peaks = job(spark, workdir)
+    plan = peaks._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"Aggregate\(keys=\[[^]]*window_", plan)
+    starts = [START - dt.timedelta(minutes=m) for m in (10, 5, 0)]
+    assert sorted(tuple(r) for r in peaks.collect()) == [("SET1", s, s + dt.timedelta(minutes=15), 20.5) for s in starts]
+
+
 def test_every_card_gets_a_segment(spark, data_root):
     base = f"{data_root}/sf0.01"
     assert models.customer_segments(spark, base).count() == invoices.card_rfm(spark, base).count()

@@ -16,7 +16,7 @@ from eventpipe.functions.records import from_records, to_records
 from eventpipe.functions.text import folded_words, space_tokens
 from eventpipe.operators.joins import interval_join
 from eventpipe.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
-from eventpipe.operators.windows import assign_windows, conditional_measures
+from eventpipe.operators.windows import assign_windows, conditional_measures, sliding_peaks
 
 REWARD_FIELDS = schema_fields(schemas.REWARD_AVRO)
 
@@ -148,6 +148,24 @@ def test_sliding_windows_and_measures(spark):
     assert [r.buy for r in measured] == [5, 0, 0]
 
 
+@pytest.mark.parametrize("size, slide", [(15, 5), (10, 10), (40, 5)])
+def test_sliding_peaks_equal_those_of_copied_rows(spark, size, slide):
+    # Made-up readings before and after 1970, some without key, value or time; half count only for windows that end after ``mark``.
+    rng, zero = random.Random(7), dt.datetime(1970, 1, 1)
+    at = lambda: zero + dt.timedelta(seconds=rng.randrange(-40_000, 40_000))
+    rows = [(rng.choice(["a", "a ", "b", None]), at() if i % 20 else None, rng.choice([None, -1.5, float(i)]), None) for i in range(400)]
+    rows = [(k, t, v, t + dt.timedelta(minutes=rng.randrange(2 * size)) if t and i % 2 else None) for i, (k, t, v, _) in enumerate(rows)]
+    df = spark.createDataFrame(rows, "k string, ts timestamp, v double, mark timestamp")
+    counts = lambda end: F.col("mark").isNull() | (end > F.col("mark"))
+    size, slide = f"{size} minutes", f"{slide} minutes"
+    columns = ["k", "window_start", "window_end", "peak"]
+    pick = lambda d: Counter(tuple(r) for r in d.select(columns).collect())
+    for rule in (None, counts):
+        pairs = assign_windows(df, "ts", size, slide)
+        want = (pairs.where(rule(F.col("window_end"))) if rule else pairs).groupBy(columns[:3]).agg(F.max("v").alias("peak"))
+        assert pick(sliding_peaks(df, ["k"], "ts", "v", size, slide, rule)) == pick(want)
+
+
 def test_interval_join_bounds_are_inclusive(spark):
     t = dt.datetime(2026, 2, 1, 12, 0, 0)
     left = spark.createDataFrame([("i1", t), ("i2", t)], "id string, lt timestamp")
