@@ -17,8 +17,7 @@ from eventpipe.operators.sketches import approx_quantiles
 from eventpipe.operators.smoothing import ewma
 from eventpipe.operators.upsert import latest_per_key
 from eventpipe.operators.watermark import MICROS, arrival_watermark, is_late
-from eventpipe.operators.windows import (
-    assign_windows, closing_times, parse_duration, sliding_peaks, tumbling_start)
+from eventpipe.operators.windows import closing_times, parse_duration, sliding_peaks, tumbling_start
 from eventpipe.plans import feeds
 from eventpipe.session import checkpoint_root, scratch_path
 from eventpipe.sources.tables import read_feed
@@ -71,11 +70,7 @@ def sensor_peaks(spark: SparkSession, base: str) -> DataFrame:
 
 def sensor_peaks_batch_parity(spark: SparkSession, base: str) -> DataFrame:
     """Sliding-window peaks with every timed record counted: what a stream gives when nothing is late."""
-    # The peak of each slide first, so that fewer rows are copied to the windows.
-    slots = feeds.sensors(spark, base).where(F.col("event_time").isNotNull()).groupBy(
-        "msg_key", tumbling_start(F.col("event_time"), SLIDE).alias("slot")).agg(F.max("Reading").alias("Reading"))
-    return assign_windows(slots, "slot", SIZE, SLIDE).groupBy(
-        F.col("msg_key").alias("SensorID"), "window_start", "window_end").agg(F.max("Reading").alias("MaxReading"))
+    return _peaks(feeds.sensors(spark, base))
 
 
 def late_sensor_rows(spark: SparkSession, base: str) -> DataFrame:

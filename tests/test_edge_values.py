@@ -73,7 +73,7 @@ def test_payloads_are_not_shuffled(spark, data_root):
         assert moved and not any("payload" in line or "InvoiceLineItems" in line for line in moved)
 
 
-@pytest.mark.parametrize("job", [sensors.sensor_peaks, sensors.sensor_peaks_native_watermark])
+@pytest.mark.parametrize("job", [sensors.sensor_peaks, sensors.sensor_peaks_native_watermark, sensors.sensor_peaks_batch_parity])
 def test_peaks_keep_no_table_of_all_windows(spark, workdir, job):
     schema = "record_id long, partition_no int, msg_offset long, msg_key string, payload string, logged_at timestamp"
     spark.createDataFrame([(1, 0, 1, "SET1", f'{{"CreatedTime":"{START}","Reading":20.5}}', START)], schema).write.parquet(
